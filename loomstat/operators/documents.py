@@ -87,3 +87,20 @@ def load_summary(raw: DataFrame) -> DataFrame:
         "ecs": F.col("impacts").getField("ecs").cast("double"),
         "days_of_wear": F.col("daysOfWear").cast("double"),
     })
+
+
+def merge_documents(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch of current documents (with `delivered_rows`) into stored ones.
+
+    The result is what one load of both inputs' delivered rows gives: the current row is chosen
+    by the same order, and delivered counts add up.  Merging is associative and commutative, so
+    the table does not depend on how deliveries are split into loads or on their order.
+    """
+    columns = [c for c in stored.columns if c not in ("md5_id", "delivered_rows")]
+    both = stored.unionByName(batch.select(*stored.columns))
+    packed = F.struct(*[F.col(c) for c in columns])
+    order = F.struct(*[F.col(c) for c in ORDER_KEY], F.xxhash64(packed).alias("_tie"))
+    merged = both.groupBy("md5_id").agg(F.max_by(packed, order).alias("_cur"),
+                                        F.sum("delivered_rows").alias("delivered_rows"))
+    return merged.select("md5_id", *[F.col("_cur")[c].alias(c) for c in columns],
+                         "delivered_rows")
