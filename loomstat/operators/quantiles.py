@@ -75,17 +75,18 @@ def rank_statistics(df: DataFrame, keys: list[str], value: str,
                  (v <= F.col(f"_hi{i}")).alias("keep"))
         for i in range(len(names))
     ])
-    kept = band.select(*keys, F.explode(F.filter(entries, lambda e: e["keep"])).alias("e"))
-    counted = (kept.groupBy(*keys, F.col("e.t").alias("t"), F.col("e.k").alias("k"),
-                            F.col("e.v").alias("v"))
-               .agg(F.count(F.lit(1)).alias("c")))
-    w = (Window.partitionBy(*keys, "t").orderBy(F.col("v").asc_nulls_first())
+    kept = band.select(*keys, F.explode(F.filter(entries, lambda e: e["keep"])).alias("_e"))
+    counted = (kept.groupBy(*keys, F.col("_e.t").alias("_t"), F.col("_e.k").alias("_rank"),
+                            F.col("_e.v").alias("_val"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    w = (Window.partitionBy(*keys, "_t").orderBy(F.col("_val").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    located = (counted.withColumn("cum", F.sum("c").over(w))
-               .where(F.col("v").isNotNull() & (F.col("cum") >= F.col("k"))
-                      & (F.col("cum") - F.col("c") < F.col("k"))))
+    located = (counted.withColumn("_cum", F.sum("_c").over(w))
+               .where(F.col("_val").isNotNull() & (F.col("_cum") >= F.col("_rank"))
+                      & (F.col("_cum") - F.col("_c") < F.col("_rank"))))
     picked = located.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("t") == i, F.col("v"))).alias(name) for i, name in enumerate(names)]
+        *[F.max(F.when(F.col("_t") == i, F.col("_val"))).alias(name)
+          for i, name in enumerate(names)]
     )
     result = join_null_safe(summary.select(*keys, "n", *extra.keys()), picked, keys, "left")
     return result.select(*keys, "n", *names, *extra.keys())

@@ -72,15 +72,6 @@ def label_moments(spark: SparkSession, tables: str) -> DataFrame:
     return X.label_moments(rows)
 
 
-def impute_air_ratio(spark: SparkSession, tables: str) -> DataFrame:
-    """Fills missing air ratios with the training median (sketch, rank error <= n/10,000)."""
-    rows = labelled_split(spark, tables, INDEXED_SEED, INDEXED_TEST_FRACTION, True)
-    median = X.approx_median(rows.where(F.col("split") == "train"), "AirTransportRatio")
-    return (rows.crossJoin(F.broadcast(median.select("median")))
-            .select("md5_id", "split",
-                    F.coalesce("AirTransportRatio", "median").alias("AirTransportRatio")))
-
-
 def mean_baseline(spark: SparkSession, tables: str) -> DataFrame:
     rows = labelled_split(spark, tables, ONE_HOT_SEED, ONE_HOT_TEST_FRACTION, False)
     return X.mean_baseline(rows)
