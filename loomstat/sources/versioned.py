@@ -8,7 +8,10 @@ partial one.  One writer per table is assumed; a table format with MERGE can rep
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _PREFIX = "v="
 
@@ -53,12 +56,47 @@ def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     return versions[-1] if versions else None
 
 
+def _schema_path(table_dir: str, version: int) -> str:
+    return version_path(table_dir, version) + ".schema.json"
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    """One committed version, read with the schema it was written with (so an empty version,
+    which has no data files, still reads as an empty table)."""
+    schema = _read_text(spark, _schema_path(table_dir, version))
+    reader = spark.read
+    if schema:
+        reader = reader.schema(StructType.fromJson(json.loads(schema)))
+    return reader.parquet(version_path(table_dir, version))
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest committed version, or None when the table does not exist."""
     version = latest_version(spark, table_dir)
     if version is None:
         return None
-    return spark.read.parquet(version_path(table_dir, version))
+    return read_version(spark, table_dir, version)
 
 
 def write_version(df: DataFrame, table_dir: str, version: int | None = None,
@@ -75,6 +113,7 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None,
         version = 1 if current is None else current + 1
     elif has_version(spark, table_dir, version):
         return version
+    _write_text(spark, _schema_path(table_dir, version), df.schema.json())
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
