@@ -80,8 +80,8 @@ def compare_indexed(rows: DataFrame, models_dir: str) -> DataFrame:
     max_levels = max(len(labels) for labels in prep.stages[0].labelsArray) + 1
     linear = fit_linear(train_p)
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=20,
-                                   maxDepth=5, seed=222, maxBins=max(32, max_levels)
-                                   ).fit(train_p)
+                                   maxDepth=5, seed=222, maxBins=max(32, max_levels),
+                                   cacheNodeIds=True).fit(train_p)
     for name, model in (("linear", linear), ("random_forest", forest)):
         PipelineModel(stages=[prep, model]).write().overwrite().save(f"{models_dir}/{name}")
     train_mean = train_p.agg(F.avg(LABEL).alias("prediction"))
@@ -127,7 +127,8 @@ def train_forest(rows: DataFrame, model_dir: str, trees: int = 100, depth: int =
     prep = fit_one_hot_preprocessing(train)
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees,
                                    maxDepth=depth, featureSubsetStrategy="all", seed=seed,
-                                   minInstancesPerNode=1).fit(prep.transform(train))
+                                   minInstancesPerNode=1, cacheNodeIds=True,
+                                   maxMemoryInMB=1024).fit(prep.transform(train))
     model = PipelineModel(stages=list(prep.stages) + [forest])
     model.write().overwrite().save(model_dir)
     train_mean = train.agg(F.avg(LABEL).alias("prediction"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,42 +53,47 @@ def rank_statistics(df: DataFrame, keys: list[str], value: str,
         F.min("_v").alias("_min"), F.max("_v").alias("_max"),
         F.percentile_approx("_v", grid, accuracy).alias("_approx"),
         *[fn(F.col("_v")).alias(name) for name, fn in extra.items()],
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     names = list(targets)
-    bound_cols = []
+    whole = F.col("n") < small_n
+    bound_cols = [whole.alias("_whole")]
     for i, name in enumerate(names):
         p, rank_fn = targets[name]
         lo_idx = grid.index(round(max(0.0, p - delta), 9))
         hi_idx = grid.index(round(min(1.0, p + delta), 9))
-        whole = F.col("n") < small_n
         bound_cols += [
-            F.when(whole, F.col("_min")).otherwise(F.col("_approx")[lo_idx]).alias(f"_lo{i}"),
-            F.when(whole, F.col("_max")).otherwise(F.col("_approx")[hi_idx]).alias(f"_hi{i}"),
+            F.col("_approx")[lo_idx].alias(f"_lo{i}"),
+            F.col("_approx")[hi_idx].alias(f"_hi{i}"),
             rank_fn(F.col("n")).cast("long").alias(f"_k{i}"),
         ]
     bounds = sized_side(summary.select(*keys, "n", *bound_cols).where(F.col("n") > 0))
 
+    # A small group is ranked whole, each row emitted once (t = -1).  In a large group a row
+    # is emitted once per bracket it falls in, or as a null "below the bracket" marker.
     band = join_null_safe(base.where(F.col("_v").isNotNull()), bounds, keys)
     v = F.col("_v")
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("t"), F.col(f"_k{i}").alias("k"),
-                 F.when(v >= F.col(f"_lo{i}"), v).alias("v"),
+    per_target = F.filter(F.array(*[
+        F.struct(F.lit(i).alias("t"), F.when(v >= F.col(f"_lo{i}"), v).alias("v"),
                  (v <= F.col(f"_hi{i}")).alias("keep"))
-        for i in range(len(names))
-    ])
-    kept = band.select(*keys, F.explode(F.filter(entries, lambda e: e["keep"])).alias("_e"))
-    counted = (kept.groupBy(*keys, F.col("_e.t").alias("_t"), F.col("_e.k").alias("_rank"),
+        for i in range(len(names))]), lambda e: e["keep"])
+    entries = F.when(F.col("_whole"), F.array(F.struct(
+        F.lit(-1).alias("t"), v.alias("v"), F.lit(True).alias("keep")))).otherwise(per_target)
+    ranks = [f"_k{i}" for i in range(len(names))]
+    kept = band.select(*keys, *ranks, F.explode(entries).alias("_e"))
+    counted = (kept.groupBy(*keys, *ranks, F.col("_e.t").alias("_t"),
                             F.col("_e.v").alias("_val"))
                .agg(F.count(F.lit(1)).alias("_c")))
     w = (Window.partitionBy(*keys, "_t").orderBy(F.col("_val").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    located = (counted.withColumn("_cum", F.sum("_c").over(w))
-               .where(F.col("_val").isNotNull() & (F.col("_cum") >= F.col("_rank"))
-                      & (F.col("_cum") - F.col("_c") < F.col("_rank"))))
-    picked = located.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_t") == i, F.col("_val"))).alias(name)
-          for i, name in enumerate(names)]
-    )
+    ranked = counted.withColumn("_cum", F.sum("_c").over(w)).where(F.col("_val").isNotNull())
+
+    def located(i: int) -> Column:
+        k = F.col(f"_k{i}")
+        return (F.col("_t").isin(i, -1) & (F.col("_cum") >= k)
+                & (F.col("_cum") - F.col("_c") < k))
+
+    picked = ranked.groupBy(*keys).agg(
+        *[F.max(F.when(located(i), F.col("_val"))).alias(name) for i, name in enumerate(names)])
     result = join_null_safe(summary.select(*keys, "n", *extra.keys()), picked, keys, "left")
     return result.select(*keys, "n", *names, *extra.keys())
 

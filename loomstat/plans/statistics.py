@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loomstat.operators import documents as D
 from loomstat.operators import stats as S
+from loomstat.session import materialize
 from loomstat.sources.tables import GARMENT_SCORES, read_table
 
 
@@ -33,7 +34,8 @@ def impacts_long(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def impact_stats(spark: SparkSession, tables: str) -> DataFrame:
-    return S.impact_stats(S.impacts_long(_docs(spark, tables, "impacts")), exact=True)
+    docs = materialize(_docs(spark, tables, "impacts"))
+    return S.impact_stats(S.impacts_long(docs), exact=True)
 
 
 def impact_stats_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,7 +43,8 @@ def impact_stats_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def days_of_wear_stats(spark: SparkSession, tables: str) -> DataFrame:
-    return S.days_of_wear_stats(_docs(spark, tables, "daysOfWear"), exact=True)
+    docs = materialize(_docs(spark, tables, "daysOfWear"))
+    return S.days_of_wear_stats(docs, exact=True)
 
 
 def days_of_wear_stats_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +52,7 @@ def days_of_wear_stats_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _outliers(spark: SparkSession, tables: str, inclusive: bool) -> DataFrame:
-    docs = _docs(spark, tables, "impacts", "inputs")
+    docs = materialize(_docs(spark, tables, "impacts", "inputs"))
     stats = S.impact_stats(S.impacts_long(docs), exact=True)
     return S.impact_outliers(S.outlier_long(docs), stats, inclusive)
 

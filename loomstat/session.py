@@ -50,3 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, inside the shared folder."""
     return os.path.join(shared_dir(spark), "loomstat", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write `df` once to the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used where a job makes several passes over an expensive intermediate (such as the
+    de-duplicated documents): each pass then scans the written copy, and a lost executor
+    costs a re-read rather than a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
