@@ -18,6 +18,15 @@ from loomstat.schemas import INDICATOR_CODES, clean_code
 ORDER_KEY = ("source_file", "scored_at")
 
 
+def _order(packed: Column) -> Column:
+    """Which delivered row is current: greatest source_file, then latest scored_at.  Rows
+    that still tie prefer a known days of wear and overall score (larger first), then a hash
+    of the row, so the choice is the same on every run."""
+    return F.struct(*[F.col(c) for c in ORDER_KEY], F.col("daysOfWear").alias("_dow"),
+                    F.col("impacts").getField("ecs").cast("double").alias("_ecs"),
+                    F.xxhash64(packed).alias("_tie"))
+
+
 def normalized_impacts(impacts: Column | None = None) -> Column:
     """Indicators renamed by name ('-' becomes '_'), all typed double, in the standard order."""
     impacts = F.col("impacts") if impacts is None else impacts
@@ -47,15 +56,13 @@ def current_rows(raw: DataFrame, fields: Mapping[str, Column | str] | Iterable[s
     """One row per `md5_id`: the listed fields of its current row, plus the delivered count.
 
     Pass only the fields a query needs: the scan then reads only those (nested) columns.
-    Without `fields`, every delivered column is carried.  Ties on (source_file, scored_at) are
-    broken by a hash of the carried fields so the choice is repeatable.
+    Without `fields`, every delivered column is carried.
     """
     cols = _as_columns(fields if fields is not None
                        else [c for c in raw.columns if c != "md5_id"])
     cols.pop("md5_id", None)
     packed = F.struct(*[c.alias(n) for n, c in cols.items()])
-    order = F.struct(*[F.col(c) for c in ORDER_KEY], F.xxhash64(packed).alias("_tie"))
-    aggs = [F.max_by(packed, order).alias("_cur")]
+    aggs = [F.max_by(packed, _order(packed)).alias("_cur")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = raw.groupBy("md5_id").agg(*aggs)
@@ -99,8 +106,7 @@ def merge_documents(stored: DataFrame, batch: DataFrame) -> DataFrame:
     columns = [c for c in stored.columns if c not in ("md5_id", "delivered_rows")]
     both = stored.unionByName(batch.select(*stored.columns))
     packed = F.struct(*[F.col(c) for c in columns])
-    order = F.struct(*[F.col(c) for c in ORDER_KEY], F.xxhash64(packed).alias("_tie"))
-    merged = both.groupBy("md5_id").agg(F.max_by(packed, order).alias("_cur"),
+    merged = both.groupBy("md5_id").agg(F.max_by(packed, _order(packed)).alias("_cur"),
                                         F.sum("delivered_rows").alias("delivered_rows"))
     return merged.select("md5_id", *[F.col("_cur")[c].alias(c) for c in columns],
                          "delivered_rows")

@@ -103,7 +103,8 @@ def read_feature_csv(spark: SparkSession, tables: str) -> DataFrame:
 _DOCS = """
 WITH documents AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT g.*, row_number() OVER (PARTITION BY md5_id ORDER BY source_file DESC, scored_at DESC)
+    SELECT g.*, row_number() OVER (PARTITION BY md5_id ORDER BY source_file DESC, scored_at DESC,
+                                     daysOfWear DESC NULLS LAST, impacts.ecs DESC NULLS LAST)
            AS _rn FROM garment_scores g)
   WHERE _rn = 1),
 features AS (

@@ -42,7 +42,8 @@ _DOCS = """
 WITH documents AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT g.*, g.inputs.product.id AS product_id,
-           row_number() OVER (PARTITION BY md5_id ORDER BY source_file DESC, scored_at DESC) AS _rn
+           row_number() OVER (PARTITION BY md5_id ORDER BY source_file DESC, scored_at DESC,
+                                     daysOfWear DESC NULLS LAST, impacts.ecs DESC NULLS LAST) AS _rn
     FROM garment_scores g)
   WHERE _rn = 1)"""
 

@@ -210,7 +210,8 @@ _DOCS = """
 WITH documents AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT g.*, g.inputs.product.id AS product_id,
-           row_number() OVER (PARTITION BY md5_id ORDER BY source_file DESC, scored_at DESC) AS _rn,
+           row_number() OVER (PARTITION BY md5_id ORDER BY source_file DESC, scored_at DESC,
+                                     daysOfWear DESC NULLS LAST, impacts.ecs DESC NULLS LAST) AS _rn,
            count(*) OVER (PARTITION BY md5_id) AS delivered_rows
     FROM garment_scores g)
   WHERE _rn = 1)"""
@@ -243,7 +244,8 @@ _SPLIT_DOCS = """
 WITH ranked AS (
   SELECT g.*, starts_with(source_file, 'results/2026-12/') AS late,
          row_number() OVER (PARTITION BY md5_id, starts_with(source_file, 'results/2026-12/')
-                            ORDER BY source_file DESC, scored_at DESC) AS _rn
+                            ORDER BY source_file DESC, scored_at DESC,
+                                     daysOfWear DESC NULLS LAST, impacts.ecs DESC NULLS LAST) AS _rn
   FROM garment_scores g),
 target AS (SELECT * EXCLUDE (_rn, late) FROM ranked WHERE NOT late AND _rn = 1),
 incoming AS (SELECT * EXCLUDE (_rn, late) FROM ranked WHERE late AND _rn = 1)"""
