@@ -70,9 +70,11 @@ def days_of_wear_stats(docs: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def outlier_long(docs: DataFrame) -> DataFrame:
-    """Long indicator rows of documents with a product, carrying the outlier attributes."""
-    attrs = docs.select("md5_id", "product_id", "impacts",
-                        *[F.col(path).alias(name) for name, path in OUTLIER_ATTRIBUTES])
+    """Long indicator rows of documents with a product, carrying the outlier attributes
+    (taken from `inputs`, or from top-level columns of those names when already lifted)."""
+    attrs = docs.select("md5_id", "product_id", "impacts", *[
+        F.col(name if name in docs.columns else path).alias(name)
+        for name, path in OUTLIER_ATTRIBUTES])
     keep = ("md5_id", "product_id") + tuple(n for n, _ in OUTLIER_ATTRIBUTES)
     return impacts_long(attrs.where(F.col("product_id").isNotNull()), keep)
 

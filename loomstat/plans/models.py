@@ -14,17 +14,20 @@ from loomstat.ml import stages as ST
 from loomstat.plans.features import (INDEXED_SEED, INDEXED_TEST_FRACTION, ONE_HOT_SEED,
                                      ONE_HOT_TEST_FRACTION, labelled_split)
 from loomstat.schemas import INDEXED_SLOTS, NUMERIC_FEATURES, STRING_FEATURES
-from loomstat.session import run_dir, shared_dir
+from loomstat.session import materialize, run_dir, shared_dir
 from loomstat.sources import versioned as V
 from loomstat.sources.tables import PREDICT_REQUESTS, read_table
 
 
 def _indexed(spark: SparkSession, tables: str) -> DataFrame:
-    return labelled_split(spark, tables, INDEXED_SEED, INDEXED_TEST_FRACTION, True)
+    """Labelled rows of the index-encoded recipe, written once: every fit is another pass."""
+    return materialize(labelled_split(spark, tables, INDEXED_SEED, INDEXED_TEST_FRACTION, True))
 
 
 def _one_hot(spark: SparkSession, tables: str) -> DataFrame:
-    return labelled_split(spark, tables, ONE_HOT_SEED, ONE_HOT_TEST_FRACTION, False)
+    """Labelled rows of the one-hot recipe, written once: every fit is another pass."""
+    return materialize(labelled_split(spark, tables, ONE_HOT_SEED, ONE_HOT_TEST_FRACTION,
+                                      False))
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -94,8 +97,7 @@ def fit_linear(spark: SparkSession, tables: str) -> DataFrame:
 def compare_indexed_models(spark: SparkSession, tables: str, models_dir: str | None = None
                            ) -> DataFrame:
     models_dir = models_dir or os.path.join(run_dir(spark, "indexed-models"), "models")
-    rows = _indexed(spark, tables).checkpoint(eager=True)
-    return RC.compare_indexed(rows, models_dir)
+    return RC.compare_indexed(_indexed(spark, tables), models_dir)
 
 
 # --- one-hot recipe -------------------------------------------------------------------------
@@ -130,8 +132,7 @@ def one_hot_features(spark: SparkSession, tables: str) -> DataFrame:
 def train_impact_model(spark: SparkSession, tables: str, model_dir: str | None = None
                        ) -> DataFrame:
     model_dir = model_dir or os.path.join(model_home(spark, tables), "impact_model")
-    rows = _one_hot(spark, tables).checkpoint(eager=True)
-    return RC.train_forest(rows, model_dir)
+    return RC.train_forest(_one_hot(spark, tables), model_dir)
 
 
 def prediction_features(requests: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def days_of_wear_stats_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _outliers(spark: SparkSession, tables: str, inclusive: bool) -> DataFrame:
-    docs = materialize(_docs(spark, tables, "impacts", "inputs"))
+    fields = {"impacts": D.normalized_impacts(), "product_id": D.product_id_of()}
+    fields.update({name: F.col(path) for name, path in S.OUTLIER_ATTRIBUTES})
+    docs = materialize(D.current_rows(_raw(spark, tables), fields, count_as=None))
     stats = S.impact_stats(S.impacts_long(docs), exact=True)
     return S.impact_outliers(S.outlier_long(docs), stats, inclusive)
 
