@@ -94,8 +94,10 @@ def compare_indexed(rows: DataFrame, models_dir: str) -> DataFrame:
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return spark.createDataFrame(out.select("model", "rmse", "test_rows").collect(),
-                                 "model string, rmse double, test_rows bigint")
+    metrics = spark.createDataFrame(out.select("model", "rmse", "test_rows").collect(),
+                                    "model string, rmse double, test_rows bigint")
+    metrics.write.mode("overwrite").parquet(f"{models_dir}/metrics")
+    return metrics
 
 
 # --- one-hot recipe -------------------------------------------------------------------------

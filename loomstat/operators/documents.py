@@ -70,6 +70,16 @@ def current_rows(raw: DataFrame, fields: Mapping[str, Column | str] | Iterable[s
                       *([count_as] if count_as else []))
 
 
+def candidates(raw: DataFrame, predicate: Column) -> DataFrame:
+    """Delivered rows of the keys that have at least one row matching `predicate`.
+
+    The predicate (on delivered columns) is pushed into the scan, so de-duplication only
+    shuffles the keys that can possibly match; re-apply it to the current rows afterwards.
+    """
+    keys = raw.where(predicate).select("md5_id").distinct()
+    return raw.join(keys, "md5_id", "left_semi")
+
+
 def documents(raw: DataFrame, fields=None) -> DataFrame:
     """Current documents with normalized indicators and a top-level `product_id`.
 

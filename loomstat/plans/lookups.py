@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomstat.operators import documents as D
 from loomstat.operators import lookup as L
@@ -12,29 +13,33 @@ DEFAULT_PRODUCT = "tshirt"
 DEFAULT_COUNTRY = "DV"
 
 
-def _docs(spark: SparkSession, tables: str) -> DataFrame:
-    return D.documents(read_table(spark, tables, GARMENT_SCORES), ["impacts", "inputs"])
+def _docs(spark: SparkSession, tables: str, product_id: str) -> DataFrame:
+    """Current documents of the keys that have a row of this product type."""
+    raw = read_table(spark, tables, GARMENT_SCORES)
+    rows = D.candidates(raw, F.col("inputs.product.id") == F.lit(product_id))
+    return D.documents(rows, ["impacts", "inputs"])
 
 
 def product_lookup(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,
                    n: int = 5) -> DataFrame:
-    return L.by_product(_docs(spark, tables), product_id, n)
+    return L.by_product(_docs(spark, tables, product_id), product_id, n)
 
 
 def product_country_lookup(spark: SparkSession, tables: str,
                            product_id: str = DEFAULT_PRODUCT, country: str = DEFAULT_COUNTRY,
                            n: int = 5) -> DataFrame:
-    return L.by_product_country(_docs(spark, tables), product_id, country, n)
+    return L.by_product_country(_docs(spark, tables, product_id), product_id, country, n)
 
 
 def best_products(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,
                   n: int = 5) -> DataFrame:
-    return L.rank_by_average(_docs(spark, tables), product_id, ascending=True, n=n)
+    return L.rank_by_average(_docs(spark, tables, product_id), product_id, ascending=True, n=n)
 
 
 def worst_products(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,
                    n: int = 5) -> DataFrame:
-    return L.rank_by_average(_docs(spark, tables), product_id, ascending=False, n=n)
+    return L.rank_by_average(_docs(spark, tables, product_id), product_id, ascending=False,
+                             n=n)
 
 
 # Reference SQL (DuckDB dialect) for the default parameters.
