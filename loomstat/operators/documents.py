@@ -80,17 +80,24 @@ def candidates(raw: DataFrame, predicate: Column) -> DataFrame:
     return raw.join(keys, "md5_id", "left_semi")
 
 
-def documents(raw: DataFrame, fields=None) -> DataFrame:
+def inputs_subset(*paths: str) -> Column:
+    """An `inputs` struct holding only the listed top-level members (for narrow scans)."""
+    return F.struct(*[F.col(f"inputs.{p}").alias(p) for p in paths])
+
+
+def documents(raw: DataFrame, fields=None, inputs: Column | None = None) -> DataFrame:
     """Current documents with normalized indicators and a top-level `product_id`.
 
-    `fields` lists the delivered top-level columns to keep (default: all of them).
+    `fields` lists the delivered top-level columns to keep (default: all of them); `inputs`
+    replaces the carried `inputs` struct by a narrower one.
     """
-    keep = [c for c in (fields or raw.columns) if c not in ("md5_id", "impacts", "inputs")]
+    keep = [c for c in (raw.columns if fields is None else fields)
+            if c not in ("md5_id", "impacts", "inputs")]
     wanted = {c: F.col(c) for c in keep}
     if fields is None or "impacts" in fields:
         wanted["impacts"] = normalized_impacts()
     if fields is None or "inputs" in fields:
-        wanted["inputs"] = F.col("inputs")
+        wanted["inputs"] = F.col("inputs") if inputs is None else inputs
     wanted["product_id"] = product_id_of()
     return current_rows(raw, wanted)
 

@@ -19,24 +19,28 @@ def material_slot(i: int, field: str) -> Column:
     return element.getField(field)
 
 
+def feature_expressions() -> dict[str, Column]:
+    """The 12 feature columns computed from a document row (delivered or current)."""
+    return {
+        "ImpactScore": F.col("impacts").getField("ecs").cast("double"),
+        "ProductId": F.col("inputs.product.id"),
+        "MaterialId_1": material_slot(0, "id"),
+        "MaterialId_2": material_slot(1, "id"),
+        "MaterialId_1_share": material_slot(0, "share").cast("double"),
+        "MaterialId_2_share": material_slot(1, "share").cast("double"),
+        "CountryDyeingCode": F.col("inputs.countryDyeing.code"),
+        "CountryFabricCode": F.col("inputs.countryFabric.code"),
+        "CountryMakingCode": F.col("inputs.countryMaking.code"),
+        "FabricProcess": F.col("inputs.fabricProcess"),
+        "Mass": F.col("inputs.mass").cast("double"),
+        "AirTransportRatio": F.col("inputs.airTransportRatio").cast("double"),
+    }
+
+
 def flatten_features(docs: DataFrame) -> DataFrame:
     """Document to the 12-column feature row, keeping `md5_id`.  Only the first two materials
     become features; shares are kept as delivered."""
-    return docs.select(
-        "md5_id",
-        F.col("impacts").getField("ecs").cast("double").alias("ImpactScore"),
-        F.col("inputs.product.id").alias("ProductId"),
-        material_slot(0, "id").alias("MaterialId_1"),
-        material_slot(1, "id").alias("MaterialId_2"),
-        material_slot(0, "share").cast("double").alias("MaterialId_1_share"),
-        material_slot(1, "share").cast("double").alias("MaterialId_2_share"),
-        F.col("inputs.countryDyeing.code").alias("CountryDyeingCode"),
-        F.col("inputs.countryFabric.code").alias("CountryFabricCode"),
-        F.col("inputs.countryMaking.code").alias("CountryMakingCode"),
-        F.col("inputs.fabricProcess").alias("FabricProcess"),
-        F.col("inputs.mass").cast("double").alias("Mass"),
-        F.col("inputs.airTransportRatio").cast("double").alias("AirTransportRatio"),
-    )
+    return docs.select("md5_id", *[c.alias(n) for n, c in feature_expressions().items()])
 
 
 def fill_second_material(features: DataFrame) -> DataFrame:

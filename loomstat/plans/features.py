@@ -19,9 +19,13 @@ ONE_HOT_SEED, ONE_HOT_TEST_FRACTION = 42, 0.25
 
 
 def feature_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Flat feature rows of the current documents."""
+    """Flat feature rows of the current documents.
+
+    A feature row is a projection of one delivered row, so it is computed before choosing
+    the current row: the scan reads only the feature leaves and the shuffle carries 12 values.
+    """
     raw = read_table(spark, tables, GARMENT_SCORES)
-    return X.flatten_features(D.documents(raw, ["impacts", "inputs"]))
+    return D.current_rows(raw, X.feature_expressions(), count_as=None)
 
 
 def labelled_split(spark: SparkSession, tables: str, seed: int, test_fraction: float,

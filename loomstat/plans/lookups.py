@@ -14,10 +14,19 @@ DEFAULT_COUNTRY = "DV"
 
 
 def _docs(spark: SparkSession, tables: str, product_id: str) -> DataFrame:
-    """Current documents of the keys that have a row of this product type."""
+    """Current documents of the keys that have a row of this product type, carrying only the
+    fields lookups return (so the scan reads only those nested columns)."""
     raw = read_table(spark, tables, GARMENT_SCORES)
-    rows = D.candidates(raw, F.col("inputs.product.id") == F.lit(product_id))
-    return D.documents(rows, ["impacts", "inputs"])
+    inputs = F.struct(F.col("inputs.product").alias("product"),
+                      F.col("inputs.mass").alias("mass"),
+                      F.col("inputs.fabricProcess").alias("fabricProcess"),
+                      F.col("inputs.countryFabric").alias("countryFabric"))
+    narrow = raw.select("md5_id", "source_file", "scored_at", "daysOfWear", "impacts",
+                        inputs.alias("inputs"))
+    rows = D.candidates(narrow, F.col("inputs.product.id") == F.lit(product_id))
+    return D.current_rows(rows, {"product_id": D.product_id_of(),
+                                 "impacts": D.normalized_impacts(), "inputs": F.col("inputs")},
+                          count_as=None)
 
 
 def product_lookup(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,

@@ -15,8 +15,12 @@ def _raw(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, GARMENT_SCORES)
 
 
-def _docs(spark: SparkSession, tables: str, *fields: str) -> DataFrame:
-    return D.documents(_raw(spark, tables), list(fields))
+def _docs(spark: SparkSession, tables: str, *fields: str, inputs=None) -> DataFrame:
+    return D.documents(_raw(spark, tables), list(fields), inputs)
+
+
+def _ROLE_INPUTS():
+    return D.inputs_subset("countryFabric", "countryMaking")
 
 
 def load_scored_results_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,7 +76,8 @@ def read_stats_page(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def impact_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    return S.impact_ranking(_docs(spark, tables, "impacts", "inputs"))
+    return S.impact_ranking(_docs(spark, tables, "impacts", "inputs",
+                                  inputs=D.inputs_subset("product")))
 
 
 def impact_row_mean(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,7 +85,7 @@ def impact_row_mean(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def role_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return S.role_counts(_docs(spark, tables, "inputs")).select(
+    return S.role_counts(_docs(spark, tables, "inputs", inputs=_ROLE_INPUTS())).select(
         "role", "product_id", "country_name", "garments")
 
 
@@ -93,11 +98,13 @@ def product_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def country_role_stats(spark: SparkSession, tables: str) -> DataFrame:
-    return S.country_role_stats(_docs(spark, tables, "inputs"), how="inner")
+    docs = _docs(spark, tables, "inputs", inputs=_ROLE_INPUTS())
+    return S.country_role_stats(docs, how="inner")
 
 
 def country_role_stats_full(spark: SparkSession, tables: str) -> DataFrame:
-    return S.country_role_stats(_docs(spark, tables, "inputs"), how="full")
+    docs = _docs(spark, tables, "inputs", inputs=_ROLE_INPUTS())
+    return S.country_role_stats(docs, how="full")
 
 
 # Reference SQL (DuckDB dialect, landing tables registered as views under their names).  Each
