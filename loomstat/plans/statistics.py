@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loomstat.operators import documents as D
 from loomstat.operators import stats as S
 from loomstat.session import materialize
-from loomstat.sources.tables import GARMENT_SCORES, read_table
+from loomstat.operators.joins import sized_side
+from loomstat.sources.tables import FIBRE_MATERIALS, GARMENT_SCORES, read_table
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
@@ -107,6 +108,41 @@ def country_role_stats_full(spark: SparkSession, tables: str) -> DataFrame:
     return S.country_role_stats(docs, how="full")
 
 
+def material_impact_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Overall-score distribution per main fibre (the first material of the blend), with the
+    fibre's name and origin: which fibres drive the score."""
+    docs = materialize(D.current_rows(_raw(spark, tables), {
+        "material_id": F.get(F.col("inputs.materials"), 0).getField("material").getField("id"),
+        "ecs": F.col("impacts").getField("ecs").cast("double")}, count_as=None))
+    stats = S.distribution_stats(docs, ["material_id"], "ecs", exact=True)
+    counts = docs.groupBy("material_id").agg(F.count(F.lit(1)).alias("documents"))
+    fibres = sized_side(read_table(spark, tables, FIBRE_MATERIALS).select(
+        F.col("id").alias("material_id"), F.col("name").alias("material_name"), "origin"))
+    return (counts.join(stats, counts["material_id"].eqNullSafe(stats["material_id"]))
+            .drop(stats["material_id"])
+            .join(fibres, "material_id", "left")
+            .select("material_id", "material_name", "origin", "documents", "q1", "median",
+                    "q3", "mean", "min", "max"))
+
+
+def country_outlier_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Per making country and indicator: documents with a value, how many lie on or beyond
+    their product type's fences, and the share: where suppliers' garments stand out."""
+    fields = {"impacts": D.normalized_impacts(), "product_id": D.product_id_of()}
+    fields.update({name: F.col(path) for name, path in S.OUTLIER_ATTRIBUTES})
+    docs = materialize(D.current_rows(_raw(spark, tables), fields, count_as=None))
+    stats = S.impact_stats(S.impacts_long(docs), exact=True)
+    long = S.outlier_long(docs).where(F.col("value").isNotNull())
+    fences = sized_side(stats.where(F.col("product_id").isNotNull())
+                        .select("product_id", "impact_type", "lower_fence", "upper_fence"))
+    flagged = long.join(fences, ["product_id", "impact_type"]).withColumn(
+        "_out", (F.col("value") >= F.col("upper_fence")) | (F.col("value") <= F.col("lower_fence")))
+    return (flagged.groupBy("country_making", "impact_type")
+            .agg(F.count(F.lit(1)).alias("documents"),
+                 F.count_if("_out").alias("outliers"))
+            .withColumn("share", F.col("outliers") / F.col("documents")))
+
+
 # Reference SQL (DuckDB dialect, landing tables registered as views under their names).  Each
 # states what the job of the same name returns; tests compare the two.
 
@@ -263,3 +299,27 @@ JOIN totals t ON t.product_id = coalesce(f.product_id, m.product_id)"""
 
 COUNTRY_ROLE_STATS_SQL = _country_role_stats_sql("INNER")
 COUNTRY_ROLE_STATS_FULL_SQL = _country_role_stats_sql("FULL OUTER")
+
+MATERIAL_IMPACT_STATS_SQL = f"""
+WITH {CURRENT_DOCUMENTS_SQL},
+m AS (SELECT inputs.materials[1].material.id AS material_id, impacts.ecs AS ecs FROM documents),
+{_discrete_quartiles_sql("m", "material_id", "ecs")},
+counts AS (SELECT material_id, count(*) AS documents FROM m GROUP BY material_id)
+SELECT c.material_id, f.name AS material_name, f.origin, c.documents, q.q1, q.median, q.q3,
+       mo.mean, mo.min, mo.max
+FROM counts c
+JOIN moments mo ON mo.material_id IS NOT DISTINCT FROM c.material_id
+LEFT JOIN quart q ON q.material_id IS NOT DISTINCT FROM c.material_id
+LEFT JOIN fibre_materials f ON f.id = c.material_id"""
+
+COUNTRY_OUTLIER_SHARE_SQL = f"""
+WITH {CURRENT_DOCUMENTS_SQL}, {IMPACTS_LONG_SQL_CTE}, {IMPACT_STATS_SQL_CTE}
+SELECT d.inputs.countryMaking.code AS country_making, l.impact_type, count(*) AS documents,
+       count(*) FILTER (WHERE l.value >= s.upper_fence OR l.value <= s.lower_fence) AS outliers,
+       count(*) FILTER (WHERE l.value >= s.upper_fence OR l.value <= s.lower_fence) / count(*)
+         AS share
+FROM long l
+JOIN stats s ON l.product_id = s.product_id AND l.impact_type = s.impact_type
+JOIN documents d ON d.md5_id = l.md5_id
+WHERE l.value IS NOT NULL
+GROUP BY ALL"""
