@@ -36,15 +36,20 @@ def local_session(app: str = "loomstat", cores: int = 8, partitions: int = 8) ->
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; a private temporary one only when none is set."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The cluster's checkpoint folder; a private temporary one only when none is set.
+
+    The folder is also registered with the SparkContext, so `DataFrame.checkpoint` can use it.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if not base:
         base = tempfile.mkdtemp(prefix="loomstat-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return base
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
