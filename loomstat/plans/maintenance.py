@@ -16,7 +16,7 @@ from loomstat.operators import catalog as C
 from loomstat.operators import documents as D
 from loomstat.operators import maintenance as M
 from loomstat.operators import stats as S
-from loomstat.session import run_dir
+from loomstat.session import materialize, run_dir
 from loomstat.sources import versioned as V
 from loomstat.sources.exchange import write_json_chunks
 from loomstat.sources.tables import (COUNTRY_CODES, DELETE_REQUESTS, FIBRE_MATERIALS,
@@ -103,7 +103,7 @@ def delete_products(spark: SparkSession, tables: str, table_dir: str | None = No
 def apply_deletions(stored: DataFrame, table_dir: str, requests: DataFrame) -> DataFrame:
     """Writes the table without the requested keys; returns the per-key report."""
     remaining, report = M.delete_by_key(stored, requests.select("md5_id", "request_id"))
-    report = report.checkpoint(eager=True)
+    report = materialize(report, "deletions")
     V.write_version(remaining, table_dir, partition_by=("product_id",))
     return report
 
@@ -200,8 +200,8 @@ def refresh_statistics(spark: SparkSession, tables: str, stats_root: str | None
                        ) -> DataFrame:
     """Rebuilds the statistics tables from the documents of the delivered rows."""
     stats_root = stats_root or run_dir(spark, "statistics")
-    docs = D.documents(read_table(spark, tables, GARMENT_SCORES),
-                       ["impacts", "inputs", "daysOfWear"]).checkpoint(eager=True)
+    docs = materialize(D.documents(read_table(spark, tables, GARMENT_SCORES),
+                                   ["impacts", "inputs", "daysOfWear"]), "documents")
     return write_statistics(docs, stats_root)
 
 

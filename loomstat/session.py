@@ -57,12 +57,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "loomstat", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Write `df` once to the shared checkpoint folder and read it back, cutting its lineage.
+def materialize(df, name: str = "stage"):
+    """Write `df` once as Parquet in the shared folder and read it back, cutting its lineage.
 
     Used where a job makes several passes over an expensive intermediate (such as the
-    de-duplicated documents): each pass then scans the written copy, and a lost executor
-    costs a re-read rather than a recomputation.
+    de-duplicated documents): each pass then scans the written copy, a lost executor costs a
+    re-read rather than a recomputation, and the optimizer sees the copy's real size.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(run_dir(spark, name), "data")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
