@@ -17,10 +17,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from loomstat.ml.stages import MedianImputer, ModeImputer, RareOneHot, RobustScale
 from loomstat.operators.features import regression_metrics
-from loomstat.schemas import INDEXED_SLOTS, LABEL, NUMERIC_FEATURES, STRING_FEATURES
+from loomstat.schemas import INDEXED_SLOTS, LABEL, STRING_FEATURES
 
 INDEX_PREFIX = "idx_"
 AIR_FILLED = "AirTransportRatio_filled"
@@ -102,13 +103,32 @@ def compare_indexed(rows: DataFrame, models_dir: str) -> DataFrame:
 
 # --- one-hot recipe -------------------------------------------------------------------------
 
-def fit_one_hot_preprocessing(train: DataFrame) -> PipelineModel:
-    fills = ModeImputer(inputCols=list(STRING_FEATURES)).fit(train)
+def route_columns(df: DataFrame, exclude=("md5_id", "split", LABEL)) -> tuple[list, list]:
+    """String and numeric feature columns by their type; any other column is dropped."""
+    strings, numbers = [], []
+    for field in df.schema.fields:
+        if field.name in exclude:
+            continue
+        if isinstance(field.dataType, StringType):
+            strings.append(field.name)
+        elif isinstance(field.dataType, NumericType):
+            numbers.append(field.name)
+    return strings, numbers
+
+
+def fit_one_hot_preprocessing(train: DataFrame, strings=None, numbers=None) -> PipelineModel:
+    """Mode fill and rare-pooled one-hot for strings, median fill and robust scaling for
+    numbers, all fitted on `train`; columns are routed by type unless given."""
+    if strings is None or numbers is None:
+        routed = route_columns(train)
+        strings = routed[0] if strings is None else strings
+        numbers = routed[1] if numbers is None else numbers
+    fills = ModeImputer(inputCols=list(strings)).fit(train)
     filled = fills.transform(train)
-    one_hot = RareOneHot(inputCols=list(STRING_FEATURES)).fit(filled)
-    medians = MedianImputer(inputCols=list(NUMERIC_FEATURES)).fit(filled)
-    scale = RobustScale(inputCols=list(NUMERIC_FEATURES)).fit(medians.transform(filled))
-    assembler = VectorAssembler(inputCols=one_hot.outputCols() + list(NUMERIC_FEATURES),
+    one_hot = RareOneHot(inputCols=list(strings)).fit(filled)
+    medians = MedianImputer(inputCols=list(numbers)).fit(filled)
+    scale = RobustScale(inputCols=list(numbers)).fit(medians.transform(filled))
+    assembler = VectorAssembler(inputCols=one_hot.outputCols() + list(numbers),
                                 outputCol="features", handleInvalid="keep")
     return PipelineModel(stages=[fills, one_hot, medians, scale, assembler])
 

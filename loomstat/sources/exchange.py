@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomstat.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA
+from loomstat.sources.versioned import path_exists
 
 
 def write_features_csv(rows: DataFrame, path: str) -> None:
@@ -29,3 +30,13 @@ def write_json_chunks(df: DataFrame, path: str, group: str = "product_id",
     """
     (df.write.mode("overwrite").partitionBy(group)
      .option("maxRecordsPerFile", rows_per_file).json(path))
+
+
+def read_json_dir(spark: SparkSession, path: str, schema, multi_line: bool = True,
+                  pattern: str = "*.json") -> DataFrame:
+    """Every `*.json` file of a folder with a fixed schema; a file may hold one JSON array of
+    records (`multi_line`) or JSON Lines.  A missing folder gives an empty table."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("multiLine", multi_line)
+            .option("pathGlobFilter", pattern).option("mode", "PERMISSIVE").json(path))

@@ -124,3 +124,12 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None,
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(version_path(table_dir, version))
     return version
+
+
+def append_rows(df: DataFrame, table_dir: str, version: int | None = None,
+                partition_by: tuple[str, ...] = ()) -> int:
+    """Adds rows without any key check, as a new complete version (current rows + `df`)."""
+    spark = df.sparkSession
+    current = read_current(spark, table_dir)
+    combined = df if current is None else current.unionByName(df, allowMissingColumns=True)
+    return write_version(combined, table_dir, version, partition_by=partition_by)

@@ -94,3 +94,25 @@ def test_incremental_loads_equal_one_load(spark, small_dir, tmp_path):
     a = mt.summary(V.read_current(spark, one))
     b = mt.summary(V.read_current(spark, parts))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_json_chunks_round_trip_and_missing_folder(spark, small_dir, tmp_path):
+    from loomstat.operators import documents as D
+    from loomstat.sources.exchange import read_json_dir, write_json_chunks
+    from loomstat.sources.tables import read_table
+    docs = D.documents(read_table(spark, small_dir, "garment_scores"))
+    path = str(tmp_path / "chunks")
+    write_json_chunks(docs, path, "product_id", 50)
+    back = read_json_dir(spark, path, docs.drop("product_id").schema, multi_line=False,
+                         pattern="*.json")
+    assert back.count() == docs.count()
+    assert back.select("md5_id").exceptAll(docs.select("md5_id")).count() == 0
+    assert read_json_dir(spark, str(tmp_path / "absent"), docs.schema).count() == 0
+
+
+def test_append_rows_keeps_duplicates(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = spark.createDataFrame([("k1", 1)], "md5_id string, v int")
+    V.append_rows(rows, table)
+    V.append_rows(rows, table)
+    assert V.read_current(spark, table).count() == 2
