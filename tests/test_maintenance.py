@@ -116,3 +116,17 @@ def test_append_rows_keeps_duplicates(spark, tmp_path):
     V.append_rows(rows, table)
     V.append_rows(rows, table)
     assert V.read_current(spark, table).count() == 2
+
+
+def test_missing_snapshot_leaves_dimension_alone(spark, small_dir, tmp_path):
+    import shutil
+    out = str(tmp_path / "dims")
+    mt.load_dimensions(spark, small_dir, out)
+    before = V.latest_version(spark, str(tmp_path / "dims" / "countries"))
+    partial = tmp_path / "tables"
+    partial.mkdir()
+    shutil.copy(f"{small_dir}/fibre_materials.parquet", partial / "fibre_materials.parquet")
+    loaded = mt.load_dimensions(spark, str(partial), out)
+    assert {r["dimension"] for r in loaded.collect()} == {"materials"}
+    assert V.latest_version(spark, str(tmp_path / "dims" / "countries")) == before
+    assert V.latest_version(spark, str(tmp_path / "dims" / "materials")) == 2
