@@ -85,8 +85,10 @@ def compare_indexed(rows: DataFrame, models_dir: str) -> DataFrame:
                                    cacheNodeIds=True).fit(train_p)
     for name, model in (("linear", linear), ("random_forest", forest)):
         PipelineModel(stages=[prep, model]).write().overwrite().save(f"{models_dir}/{name}")
-    train_mean = train_p.agg(F.avg(LABEL).alias("prediction"))
-    baseline = test_p.crossJoin(F.broadcast(train_mean))
+    # The baseline needs no features, so it is measured on every labelled test row; the
+    # models score the rows whose numeric slots are all known.
+    train_mean = train.agg(F.avg(LABEL).alias("prediction"))
+    baseline = rows.where(F.col("split") == "test").crossJoin(F.broadcast(train_mean))
     results = [regression_metrics(baseline.select(F.col(LABEL).alias("label"), "prediction"),
                                   "mean_baseline")]
     for name, model in (("linear", linear), ("random_forest", forest)):

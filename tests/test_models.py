@@ -1,5 +1,7 @@
 """Preprocessing stages, recipes and prediction."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -87,10 +89,20 @@ def test_linear_fit_is_least_squares(spark, sf_dir):
     assert np.sum((x @ beta - y) ** 2) <= np.sum((x @ best - y) ** 2) * (1 + 1e-6)
 
 
-def test_indexed_models_beat_baseline(spark, sf_dir):
+def test_indexed_models_beat_exact_baseline(spark, sf_dir):
+    from loomstat.plans import features as fe
+    from tests.conftest import duck_rows
     got = {r["model"]: r for r in md.compare_indexed_models(spark, sf_dir).collect()}
     assert got["random_forest"]["rmse"] < got["mean_baseline"]["rmse"]
     assert got["linear"]["rmse"] < got["mean_baseline"]["rmse"]
+    sql = f"""{fe._DOCS}, filled AS ({fe._FILLED}),
+    split AS ({fe._split_sql(222, 0.30, 'filled')})
+    SELECT sqrt(avg((ImpactScore - (SELECT avg(ImpactScore) FROM split WHERE split = 'train'))
+                    ^ 2)), count(*)
+    FROM split WHERE split = 'test'"""
+    rmse, rows = duck_rows(sf_dir, sql)[0]
+    assert math.isclose(got["mean_baseline"]["rmse"], rmse, rel_tol=1e-9)
+    assert got["mean_baseline"]["test_rows"] == rows
 
 
 def test_forest_model_round_trip_and_laws(spark, sf_dir, tmp_path):
