@@ -120,10 +120,14 @@ def merge_documents(stored: DataFrame, batch: DataFrame) -> DataFrame:
     by the same order, and delivered counts add up.  Merging is associative and commutative, so
     the table does not depend on how deliveries are split into loads or on their order.
     """
-    columns = [c for c in stored.columns if c not in ("md5_id", "delivered_rows")]
-    both = stored.unionByName(batch.select(*stored.columns))
+    return merge_current(stored.unionByName(batch.select(*stored.columns)))
+
+
+def merge_current(rows: DataFrame) -> DataFrame:
+    """Current documents from any union of current-document pieces (delivered counts add)."""
+    columns = [c for c in rows.columns if c not in ("md5_id", "delivered_rows")]
     packed = F.struct(*[F.col(c) for c in columns])
-    merged = both.groupBy("md5_id").agg(F.max_by(packed, _order(packed)).alias("_cur"),
+    merged = rows.groupBy("md5_id").agg(F.max_by(packed, _order(packed)).alias("_cur"),
                                         F.sum("delivered_rows").alias("delivered_rows"))
     return merged.select("md5_id", *[F.col("_cur")[c].alias(c) for c in columns],
                          "delivered_rows")
