@@ -38,32 +38,42 @@ def labelled_split(spark: SparkSession, tables: str, seed: int, test_fraction: f
 
 
 def flatten_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The 12-column feature row of every current document, keyed by md5_id."""
     return feature_rows(spark, tables)
 
 
 def fill_second_material(spark: SparkSession, tables: str) -> DataFrame:
+    """Feature rows for the index-encoded recipe: rows without product dropped, an absent
+    second material made explicit ('no-material2', share 0)."""
     return X.fill_second_material(feature_rows(spark, tables))
 
 
 def null_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing values per feature column, before any imputation."""
     return X.null_counts(feature_rows(spark, tables))
 
 
 def describe_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each numeric feature, as typed numbers."""
     return X.describe_numeric(feature_rows(spark, tables))
 
 
 def air_ratio_median_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole-table median of the air-transport ratio from the mergeable sketch
+    (rank error at most n/10,000), the value that fills its gaps."""
     med = X.approx_median(feature_rows(spark, tables), "AirTransportRatio")
     return med.select(F.col("median").alias("median_air_ratio"), "n")
 
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Repeatable train/test assignment by key hash (seed 42, 25% test), independent of
+    partitioning."""
     return labelled_split(spark, tables, ONE_HOT_SEED, ONE_HOT_TEST_FRACTION, False).select(
         "md5_id", "split")
 
 
 def sample_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A repeatable 0.1% sample of documents by key hash, for inspection and quick trials."""
     raw = read_table(spark, tables, GARMENT_SCORES)
     docs = D.current_rows(raw, {"product_id": D.product_id_of(),
                                 "ecs": F.col("impacts").getField("ecs").cast("double")},
@@ -72,16 +82,19 @@ def sample_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def label_moments(spark: SparkSession, tables: str) -> DataFrame:
+    """Row counts, training label mean and test label spread of the index-encoded split."""
     rows = labelled_split(spark, tables, INDEXED_SEED, INDEXED_TEST_FRACTION, True)
     return X.label_moments(rows)
 
 
 def mean_baseline(spark: SparkSession, tables: str) -> DataFrame:
+    """The baseline every model must beat: the training mean predicted for each test row."""
     rows = labelled_split(spark, tables, ONE_HOT_SEED, ONE_HOT_TEST_FRACTION, False)
     return X.mean_baseline(rows)
 
 
 def evaluate_baseline(spark: SparkSession, tables: str) -> DataFrame:
+    """RMSE and R² of the mean baseline on held-out rows."""
     return X.regression_metrics(mean_baseline(spark, tables), "mean_baseline").select(
         "model", "test_rows", "rmse", "r2")
 

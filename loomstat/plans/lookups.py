@@ -31,22 +31,26 @@ def _docs(spark: SparkSession, tables: str, product_id: str) -> DataFrame:
 
 def product_lookup(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,
                    n: int = 5) -> DataFrame:
+    """A few documents of one product type, smallest keys first."""
     return L.by_product(_docs(spark, tables, product_id), product_id, n)
 
 
 def product_country_lookup(spark: SparkSession, tables: str,
                            product_id: str = DEFAULT_PRODUCT, country: str = DEFAULT_COUNTRY,
                            n: int = 5) -> DataFrame:
+    """A few documents of one product type whose fabric was made in one country."""
     return L.by_product_country(_docs(spark, tables, product_id), product_id, country, n)
 
 
 def best_products(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,
                   n: int = 5) -> DataFrame:
+    """Garments of one type with the lowest mean indicator value, ranked."""
     return L.rank_by_average(_docs(spark, tables, product_id), product_id, ascending=True, n=n)
 
 
 def worst_products(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,
                    n: int = 5) -> DataFrame:
+    """Garments of one type with the highest mean indicator value, ranked."""
     return L.rank_by_average(_docs(spark, tables, product_id), product_id, ascending=False,
                              n=n)
 

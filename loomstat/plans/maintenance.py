@@ -31,6 +31,7 @@ STATS_TABLES = ("stats_countries", "stats_days_of_wear", "stats_impacts", "stats
 
 
 def summary(docs: DataFrame) -> DataFrame:
+    """The documents table's summary columns (key, product, delivery, headline scores)."""
     return docs.select("md5_id", "product_id", "source_file", "scored_at",
                        F.col("impacts.ecs").alias("ecs"),
                        F.col("daysOfWear").alias("days_of_wear"), "delivered_rows")
@@ -122,6 +123,8 @@ def write_lookup_layout(docs: DataFrame, path: str) -> None:
 
 
 def lookup_layout(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Writes the documents in the lookup layout; returns per product type the document
+    count and key range actually stored."""
     path = path or os.path.join(run_dir(spark, "lookup-layout"), "documents")
     write_lookup_layout(D.documents(read_table(spark, tables, GARMENT_SCORES)), path)
     stored = spark.read.parquet(path)
@@ -164,6 +167,7 @@ def load_dimensions(spark: SparkSession, tables: str, out_dir: str | None = None
 
 def publish_indicator_docs(spark: SparkSession, tables: str, out_dir: str | None = None
                            ) -> DataFrame:
+    """Replaces the indicator documentation table from the newest interface document."""
     out_dir = out_dir or run_dir(spark, "indicator-docs")
     docs = C.indicator_docs(read_table(spark, tables, SERVICE_SPECS))
     V.write_version(docs, os.path.join(out_dir, "impacts_documentation"))

@@ -43,6 +43,7 @@ def model_home(spark: SparkSession, tables: str) -> str:
 # --- index-encoded recipe -------------------------------------------------------------------
 
 def air_ratio_imputer(train: DataFrame):
+    """Median fill of the air-transport ratio fitted on training rows (Spark ML Imputer)."""
     return Imputer(inputCols=["AirTransportRatio"], outputCols=["AirTransportRatio"],
                    strategy="median", relativeError=RC.MEDIAN_RELATIVE_ERROR).fit(train)
 
@@ -67,6 +68,7 @@ def category_indices(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def assemble_indexed_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The index-encoded feature vector (as an array) and label of every labelled row."""
     rows = _indexed(spark, tables)
     prep = RC.indexed_preprocessing().fit(_train(rows))
     return RC.assembled(prep.transform(rows))
@@ -87,6 +89,8 @@ def categorical_slots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_linear(spark: SparkSession, tables: str) -> DataFrame:
+    """Unregularised least-squares coefficients of the overall score on the index-encoded
+    features, one row per term."""
     rows = _indexed(spark, tables)
     train = _train(rows)
     prep = RC.indexed_preprocessing().fit(train)
@@ -96,6 +100,7 @@ def fit_linear(spark: SparkSession, tables: str) -> DataFrame:
 
 def compare_indexed_models(spark: SparkSession, tables: str, models_dir: str | None = None
                            ) -> DataFrame:
+    """Fits, saves and compares the linear model and small forest with the mean baseline."""
     models_dir = models_dir or os.path.join(run_dir(spark, "indexed-models"), "models")
     return RC.compare_indexed(_indexed(spark, tables), models_dir)
 
@@ -103,20 +108,24 @@ def compare_indexed_models(spark: SparkSession, tables: str, models_dir: str | N
 # --- one-hot recipe -------------------------------------------------------------------------
 
 def mode_impute_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """Most frequent training value of each string feature (smallest on ties)."""
     return ST.mode_table(_train(_one_hot(spark, tables)), list(STRING_FEATURES))
 
 
 def rare_one_hot_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """One-hot layout of each string feature: counts, rare flags and output slots."""
     train = _train(_one_hot(spark, tables))
     filled = ST.ModeImputer(inputCols=list(STRING_FEATURES)).fit(train).transform(train)
     return ST.rare_level_table(filled, list(STRING_FEATURES))
 
 
 def median_impute_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact interpolated training median of each numeric feature."""
     return ST.median_table(_train(_one_hot(spark, tables)), list(NUMERIC_FEATURES))
 
 
 def robust_scale_params(spark: SparkSession, tables: str) -> DataFrame:
+    """Centre, IQR and scale of each numeric feature after median fill."""
     train = _train(_one_hot(spark, tables))
     filled = ST.MedianImputer(inputCols=list(NUMERIC_FEATURES)).fit(train).transform(train)
     return ST.robust_scale_table(filled, list(NUMERIC_FEATURES))
@@ -131,6 +140,8 @@ def one_hot_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_impact_model(spark: SparkSession, tables: str, model_dir: str | None = None
                        ) -> DataFrame:
+    """Trains and saves the one-hot forest with its preprocessing; returns the forest's and
+    the baseline's test metrics."""
     model_dir = model_dir or os.path.join(model_home(spark, tables), "impact_model")
     return RC.train_forest(_one_hot(spark, tables), model_dir)
 

@@ -30,29 +30,35 @@ def load_scored_results_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lift_product_id(spark: SparkSession, tables: str) -> DataFrame:
+    """Every delivered row with its product type as a top-level column."""
     return D.lift_product_id(_raw(spark, tables)).select(
         "md5_id", "source_file", "scored_at", "product_id")
 
 
 def impacts_long(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's 21 indicators as rows, nulls kept: the base of per-indicator stats."""
     return S.impacts_long(_docs(spark, tables, "impacts"))
 
 
 def impact_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact quartiles, mean, extremes and Tukey fences per product type and indicator."""
     docs = materialize(_docs(spark, tables, "impacts"))
     return S.impact_stats(S.impacts_long(docs), exact=True)
 
 
 def impact_stats_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """The same distributions from the mergeable sketch alone, for very large tables."""
     return S.impact_stats(S.impacts_long(_docs(spark, tables, "impacts")), exact=False)
 
 
 def days_of_wear_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact quartiles, extremes and mean of days of wear per product type."""
     docs = materialize(_docs(spark, tables, "daysOfWear"))
     return S.days_of_wear_stats(docs, exact=True)
 
 
 def days_of_wear_stats_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Days-of-wear summary from the mergeable sketch alone, for very large tables."""
     return S.days_of_wear_stats(_docs(spark, tables, "daysOfWear"), exact=False)
 
 
@@ -65,45 +71,55 @@ def _outliers(spark: SparkSession, tables: str, inclusive: bool) -> DataFrame:
 
 
 def impact_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every indicator value on or beyond its product type's fences."""
     return _outliers(spark, tables, inclusive=True)
 
 
 def impact_outliers_strict(spark: SparkSession, tables: str) -> DataFrame:
+    """Indicator values strictly beyond the fences (constant indicators give none)."""
     return _outliers(spark, tables, inclusive=False)
 
 
 def read_stats_page(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 200 outliers by indicator, product type and key: the stored page served."""
     return S.stats_page(_outliers(spark, tables, inclusive=True), 200)
 
 
 def impact_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """The 10 highest and 20 lowest overall scores, table-wide."""
     return S.impact_ranking(_docs(spark, tables, "impacts", "inputs",
                                   inputs=D.inputs_subset("product")))
 
 
 def impact_row_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """Unweighted mean of each document's 21 indicators: the crude best/worst measure."""
     return S.row_mean(_docs(spark, tables, "impacts"))
 
 
 def role_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Garments per role (fabric, making), product type and country name."""
     return S.role_counts(_docs(spark, tables, "inputs", inputs=_ROLE_INPUTS())).select(
         "role", "product_id", "country_name", "garments")
 
 
 def product_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents per product type, the null product its own group."""
     return S.product_totals(_docs(spark, tables))
 
 
 def product_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct product types present in the documents table."""
     return S.product_ids(_docs(spark, tables))
 
 
 def country_role_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per product type and country seen in both roles: fabric and making counts, total."""
     docs = _docs(spark, tables, "inputs", inputs=_ROLE_INPUTS())
     return S.country_role_stats(docs, how="inner")
 
 
 def country_role_stats_full(spark: SparkSession, tables: str) -> DataFrame:
+    """As the country statistics, keeping countries seen in only one role (count 0)."""
     docs = _docs(spark, tables, "inputs", inputs=_ROLE_INPUTS())
     return S.country_role_stats(docs, how="full")
 
