@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is shipped to every executor instead of shuffling both sides.
-BROADCAST_MAX_ROWS = 2_000_000
+# The sides checked here are narrow (keys plus a few numbers), so this stays in the tens of MB.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def sized_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
