@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.operators import documents as D
 from loomstat.operators import stats as S
 from loomstat.session import materialize
 from loomstat.operators.joins import sized_side
+from loomstat.operators.quantiles import ceil_rank, rank_statistics
 from loomstat.sources.tables import FIBRE_MATERIALS, GARMENT_SCORES, read_table
 
 
@@ -159,6 +160,24 @@ def country_outlier_share(spark: SparkSession, tables: str) -> DataFrame:
             .withColumn("share", F.col("outliers") / F.col("documents")))
 
 
+def score_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per product type and landing month (the month folder of the current row's result
+    file): documents and exact median overall score, with the previous month's median and the
+    change, to see whether re-scoring or new scenarios move a product type's footprint."""
+    docs = materialize(D.current_rows(_raw(spark, tables), {
+        "product_id": D.product_id_of(),
+        "month": F.regexp_extract(F.col("source_file"), r"^results/([0-9]{4}-[0-9]{2})/", 1),
+        "ecs": F.col("impacts").getField("ecs").cast("double")}, count_as=None))
+    medians = rank_statistics(docs, ["product_id", "month"], "ecs",
+                              {"median_ecs": (0.5, ceil_rank(0.5))},
+                              {"documents": lambda v: F.count(F.lit(1))})
+    # one row per product type and month: the window orders months, never documents
+    by_month = Window.partitionBy("product_id").orderBy("month")
+    return (medians.withColumn("previous_median", F.lag("median_ecs").over(by_month))
+            .select("product_id", "month", "documents", "median_ecs", "previous_median",
+                    (F.col("median_ecs") - F.col("previous_median")).alias("change")))
+
+
 # Reference SQL (DuckDB dialect, landing tables registered as views under their names).  Each
 # states what the job of the same name returns; tests compare the two.
 
@@ -339,3 +358,22 @@ JOIN stats s ON l.product_id = s.product_id AND l.impact_type = s.impact_type
 JOIN documents d ON d.md5_id = l.md5_id
 WHERE l.value IS NOT NULL
 GROUP BY ALL"""
+
+SCORE_DRIFT_SQL = f"""
+WITH {CURRENT_DOCUMENTS_SQL},
+m AS (SELECT product_id, regexp_extract(source_file, '^results/([0-9]{{4}}-[0-9]{{2}})/', 1) AS month,
+             impacts.ecs AS ecs FROM documents),
+ranked AS (
+  SELECT product_id, month, ecs,
+         row_number() OVER (PARTITION BY product_id, month ORDER BY ecs) AS rn,
+         count(ecs) OVER (PARTITION BY product_id, month) AS n
+  FROM m),
+med AS (
+  SELECT product_id, month, count(*) AS documents,
+         max(CASE WHEN ecs IS NOT NULL AND rn = greatest(1, ceil(0.5 * n)) THEN ecs END)
+           AS median_ecs
+  FROM ranked GROUP BY product_id, month)
+SELECT product_id, month, documents, median_ecs,
+       lag(median_ecs) OVER (PARTITION BY product_id ORDER BY month) AS previous_median,
+       median_ecs - lag(median_ecs) OVER (PARTITION BY product_id ORDER BY month) AS change
+FROM med"""

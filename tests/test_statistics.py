@@ -24,6 +24,7 @@ CASES = [
     (st.country_role_stats_full, st.COUNTRY_ROLE_STATS_FULL_SQL),
     (st.material_impact_stats, st.MATERIAL_IMPACT_STATS_SQL),
     (st.country_outlier_share, st.COUNTRY_OUTLIER_SHARE_SQL),
+    (st.score_drift, st.SCORE_DRIFT_SQL),
     (lk.product_lookup, lk.PRODUCT_LOOKUP_SQL),
     (lk.product_country_lookup, lk.PRODUCT_COUNTRY_LOOKUP_SQL),
     (lk.best_products, lk.BEST_PRODUCTS_SQL),
