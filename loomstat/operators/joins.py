@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomstat.session import materialize
+
 # Largest side, in rows, that is shipped to every executor instead of shuffling both sides.
 # The sides checked here are narrow (keys plus a few numbers), so this stays in the tens of MB.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
 def sized_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist `small`, count it, and mark it for broadcast only when the count is within bound.
+    """Write `small` once, count it, and mark it for broadcast only when within the bound.
 
-    The count is one cheap job over an already-aggregated side; beyond the bound the join stays a
-    shuffle join (which adaptive execution may still convert at run time).
+    The side is an already-aggregated table, so writing it is cheap; the count then comes from
+    the written copy, which also survives a lost executor and pins no executor memory.  Beyond
+    the bound the join stays a shuffle join (which adaptive execution may still convert).
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = materialize(small, "join-side")
     rows = small.count()
     return F.broadcast(small) if rows <= max_rows else small
 

@@ -14,11 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.operators.joins import join_null_safe, sized_side
+from loomstat.session import materialize
 
 SKETCH_ACCURACY = 10_000
 # Bracket half-width, in sketch error units.
@@ -48,12 +48,12 @@ def rank_statistics(df: DataFrame, keys: list[str], value: str,
     small_n = math.ceil(3 / delta)
     grid = sorted({round(max(0.0, p - delta), 9) for p, _ in targets.values()}
                   | {round(min(1.0, p + delta), 9) for p, _ in targets.values()})
-    summary = base.groupBy(*keys).agg(
+    summary = materialize(base.groupBy(*keys).agg(
         F.count("_v").alias("n"),
         F.min("_v").alias("_min"), F.max("_v").alias("_max"),
         F.percentile_approx("_v", grid, accuracy).alias("_approx"),
         *[fn(F.col("_v")).alias(name) for name, fn in extra.items()],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ), "group-summary")
     names = list(targets)
     whole = F.col("n") < small_n
     bound_cols = [whole.alias("_whole")]
