@@ -1,4 +1,4 @@
-"""Joins to sides that are small by nature but not bounded by contract."""
+"""Joins to sides that are small by nature but have no guaranteed size."""
 
 from __future__ import annotations
 
