@@ -200,6 +200,28 @@ def write_statistics(docs: DataFrame, stats_root: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+# Stable order of each stored statistics table when it is served a page at a time.
+STATS_ORDER = {
+    "stats_countries": ("product_id", "country_name"),
+    "stats_days_of_wear": ("product_id",),
+    "stats_impacts": ("product_id", "impact_type"),
+    "stats_outliers": ("impact_type", "product_id", "md5_id"),
+    "stats_ranking": ("ranking", "position"),
+}
+
+
+def read_stats(spark: SparkSession, stats_root: str, name: str, limit: int | None = None
+               ) -> DataFrame:
+    """A stored statistics table as last written; with `limit`, its first rows in the
+    table's stable order (the outlier page serves 200)."""
+    if name not in STATS_ORDER:
+        raise ValueError(f"unknown statistics table {name!r}")
+    table = V.read_current(spark, os.path.join(stats_root, name))
+    if table is None:
+        raise FileNotFoundError(f"no statistics table {name!r} under {stats_root}")
+    return table.orderBy(*STATS_ORDER[name]).limit(limit) if limit else table
+
+
 def refresh_statistics(spark: SparkSession, tables: str, stats_root: str | None = None
                        ) -> DataFrame:
     """Rebuilds the statistics tables from the documents of the delivered rows."""

@@ -130,3 +130,14 @@ def test_missing_snapshot_leaves_dimension_alone(spark, small_dir, tmp_path):
     assert {r["dimension"] for r in loaded.collect()} == {"materials"}
     assert V.latest_version(spark, str(tmp_path / "dims" / "countries")) == before
     assert V.latest_version(spark, str(tmp_path / "dims" / "materials")) == 2
+
+
+def test_stored_outlier_page_equals_page_job(spark, small_dir, tmp_path):
+    from loomstat.plans import statistics as st
+    root = str(tmp_path / "stats")
+    mt.refresh_statistics(spark, small_dir, root)
+    page = mt.read_stats(spark, root, "stats_outliers", 200)
+    assert sorted(map(tuple, page.collect())) == \
+        sorted(map(tuple, st.read_stats_page(spark, small_dir).collect()))
+    assert mt.read_stats(spark, root, "stats_ranking").count() == \
+        st.impact_ranking(spark, small_dir).count()
