@@ -88,3 +88,31 @@ def test_row_mean_skips_nulls(spark):
                             ("k2", "p", {})])
     got = {r["md5_id"]: (r["non_null"], r["row_mean"]) for r in S.row_mean(docs).collect()}
     assert got == {"k1": (2, 3.0), "k2": (0, None)}
+
+
+def test_all_null_indicator_group_still_has_a_row(spark):
+    long = spark.createDataFrame([("k1", "p", "etf_c", None), ("k2", "p", "etf_c", None)],
+                                 "md5_id string, product_id string, impact_type string, "
+                                 "value double")
+    row = S.impact_stats(long).collect()
+    assert len(row) == 1 and row[0]["q1"] is None and row[0]["upper_fence"] is None
+
+
+def test_low_cost_ratio_carried_only_when_scored_above_zero(spark):
+    from loomstat.operators import requests as R
+    # made-up baseline requests and answers for the test
+    body = '{"mass": 0.3, "materials": [{"id": "m", "share": 1.0}], "product": "cap", ' \
+           '"countrySpinning": "A", "countryFabric": "A", "countryDyeing": "A", ' \
+           '"countryMaking": "A", "fabricProcess": "knit"}'
+    valid = spark.createDataFrame([(1, body, "h"), (2, body, "h"), (3, body, "h")],
+                                  "request_id long, body string, md5_id string")
+
+    def answer(ratio):
+        return '{"lifeCycle": [{"country": {"airTransportRatio": %s}}]}' % ratio
+
+    responses = spark.createDataFrame([(1, 200, answer(0.25)), (2, 200, answer(0.0)),
+                                       (3, 503, None)],
+                                      "request_id long, status int, document string")
+    got = {r["baseline_request_id"]: r for r in R.low_cost_variants(valid, responses).collect()}
+    assert [got[i]["air_transport_ratio"] for i in (1, 2, 3)] == [0.25, None, None]
+    assert got[2]["variant_md5_id"] == got[3]["variant_md5_id"] != got[1]["variant_md5_id"]
