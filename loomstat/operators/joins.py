@@ -14,14 +14,17 @@ from loomstat.session import materialize
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def sized_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+               written: bool = False) -> DataFrame:
     """Write `small` once, count it, and mark it for broadcast only when within the bound.
 
     The side is an already-aggregated table, so writing it is cheap; the count then comes from
     the written copy, which also survives a lost executor and pins no executor memory.  Beyond
     the bound the join stays a shuffle join (which adaptive execution may still convert).
+    Pass `written=True` when `small` is already a cheap projection of a written table.
     """
-    small = materialize(small, "join-side")
+    if not written:
+        small = materialize(small, "join-side")
     rows = small.count()
     return F.broadcast(small) if rows <= max_rows else small
 

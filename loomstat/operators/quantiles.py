@@ -66,7 +66,8 @@ def rank_statistics(df: DataFrame, keys: list[str], value: str,
             F.col("_approx")[hi_idx].alias(f"_hi{i}"),
             rank_fn(F.col("n")).cast("long").alias(f"_k{i}"),
         ]
-    bounds = sized_side(summary.select(*keys, "n", *bound_cols).where(F.col("n") > 0))
+    bounds = sized_side(summary.select(*keys, "n", *bound_cols).where(F.col("n") > 0),
+                        written=True)
 
     # A small group is ranked whole, each row emitted once (t = -1).  In a large group a row
     # is emitted once per bracket it falls in, or as a null "below the bracket" marker.
