@@ -32,3 +32,16 @@ def ranked(df: DataFrame, *keys, rank: str = "rank") -> DataFrame:
     # One row per partition, so the broadcast side is as small as the number of tasks.
     return (runs.join(F.broadcast(starts), "run")
             .withColumn(rank, F.col("start") + F.col("at")).drop("run", "at", "start"))
+
+
+def running_total(df: DataFrame, keys: list, amount: str, total: str = "before") -> DataFrame:
+    """Adds the sum of `amount` over all earlier rows in the order of `keys`."""
+    runs = sorted_runs(df, *keys)
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (runs.groupBy("run").agg(F.sum(amount).alias("in_run"))
+              .select("run", F.coalesce(F.sum("in_run").over(earlier), F.lit(0)).alias("start")))
+    in_run = Window.partitionBy("run").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    return (runs.withColumn("so_far", F.coalesce(F.sum(amount).over(in_run), F.lit(0)))
+            .join(F.broadcast(starts), "run")
+            .withColumn(total, F.col("start") + F.col("so_far"))
+            .drop("run", "at", "start", "so_far"))
