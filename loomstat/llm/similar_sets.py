@@ -38,16 +38,21 @@ def _sketch(grams: np.ndarray) -> int:
     """One bit from each of 64 minimum hashes."""
     low = np.full(SKETCH_BITS, np.iinfo(np.uint64).max)
     for at in range(0, len(grams), 4096):
-        hashed = grams[None, at:at + 4096] * (_SEEDS[:, None] | np.uint64(1))
+        hashed = mix(grams[None, at:at + 4096]) * (_SEEDS[:, None] | np.uint64(1))
         np.minimum(low, hashed.min(axis=1), out=low)
     return int(np.packbits((mix(low) & np.uint64(1)).astype(np.uint8)).view(np.int64)[0])
 
 
+def _stored(grams: np.ndarray) -> np.ndarray:
+    """The set as it is kept: sorted 32-bit hashes."""
+    return np.unique((grams >> np.uint64(32)).astype(np.uint32))
+
+
 def choose_paths(grams: np.ndarray, path: int) -> np.ndarray:
     """The ways on from `path`: about `PICKS` of the set's 5-grams, the same for all sets."""
     if not len(grams):
         return np.array([path], np.int64)
-    hashed = mix(grams ^ mix(np.array([path], np.int64).view(np.uint64)))
+    hashed = mix(mix(grams) ^ mix(np.array([path], np.int64).view(np.uint64)))
     limit = np.uint64(min(PICKS / (SIMILARITY * len(grams)), 1.0) * float((1 << 64) - 2048))
     return mix(hashed[hashed <= limit]).view(np.int64)
 
@@ -60,11 +65,13 @@ def document_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         for batch in batches:
             rows = []
             for key, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-                grams = np.unique(ngram_hashes(word_hashes(words.as_py()), NGRAM_WORDS))
+                full = np.unique(ngram_hashes(word_hashes(words.as_py()), NGRAM_WORDS))
+                stored = _stored(full)
+                grams = stored.astype(np.uint64)
                 paths = np.unique(np.concatenate([choose_paths(grams, r) for r in range(RUNS)]))
-                identity = np.array([xxhash.xxh3_64_intdigest(grams.tobytes())], np.uint64)
+                identity = np.array([xxhash.xxh3_64_intdigest(full.tobytes())], np.uint64)
                 rows.append((key, int(identity.view(np.int64)[0]), len(grams), _sketch(grams),
-                             grams.tobytes(), paths))
+                             stored.tobytes(), paths))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), _ARROW_SET.types)],
@@ -73,14 +80,20 @@ def document_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(build, _SET)
 
 
-def _split_again(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+def _grams_of(wanted: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """`wanted` (with `set_id`) and the 5-grams of each set, read from the set's first row."""
+    return wanted.join(sets.select("set_id", "row"), "set_id").join(
+        rows.select("row", "grams"), "row").drop("row")
+
+
+def _split_again(crowded: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     """(path, set_id) one level deeper for sets in crowded buckets."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = [], []
             for key, grams, paths in zip(batch.column(0).to_pylist(), batch.column(1),
                                          batch.column(2).to_pylist()):
-                grams = np.frombuffer(grams.as_py(), np.uint64)
+                grams = np.frombuffer(grams.as_py(), np.uint32).astype(np.uint64)
                 for path in paths:
                     ways = choose_paths(grams, path).tolist()
                     found += ways
@@ -89,14 +102,13 @@ def _split_again(crowded: DataFrame, sets: DataFrame) -> DataFrame:
                                               pa.array(ids, pa.int64())], ["path", "set_id"])
 
     by_set = crowded.groupBy("set_id").agg(F.collect_set("path").alias("paths"))
-    return (sets.select("set_id", "grams").join(by_set, "set_id")
-            .select("set_id", "grams", "paths")
+    return (_grams_of(by_set, rows, sets).select("set_id", "grams", "paths")
             .mapInArrow(split, "path bigint, set_id bigint"))
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
+def candidate_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of set ids that met in a bucket and have like sizes and sketches."""
-    entries = sets.select(F.explode("paths").alias("path"), "set_id")
+    entries = rows.select(F.explode("paths").alias("path"), "set_id").distinct()
     brief = sets.select("set_id", "n", "sketch")
     proposed = []
     for level in range(2):
@@ -112,7 +124,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
             "a", F.explode(F.filter("s", lambda b: b > F.col("a"))).alias("b")))
         large = entries.join(buckets.where(F.col("members") > SMALL_BUCKET), "path")
         if level == 0:
-            entries = _split_again(large.select("path", "set_id"), sets)
+            entries = _split_again(large.select("path", "set_id"), rows, sets)
     proposed.append(large.where("set_id != leader").select(
         F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")))
     pairs = materialize(proposed[0].union(proposed[1]).union(proposed[2]).distinct(), "met")
@@ -124,19 +136,21 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(like).select("a", "b")
 
 
-def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def verified_links(pairs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose whole sets have the wanted similarity."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+                x, y = np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(shared >= SIMILARITY * (len(x) + len(y) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("y"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    paired = materialize(_grams_of(ids, rows, sets), "paired-sets")
+    left = paired.select(F.col("set_id").alias("a"), F.col("grams").alias("x"))
+    right = paired.select(F.col("set_id").alias("b"), F.col("grams").alias("y"))
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
             .mapInArrow(check, "a bigint, b bigint"))
 
@@ -173,9 +187,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     under five words is a single gram; texts without words are alike.  A null text is empty.  A row
     without an id takes part, and its class is named by the smallest id there is.
     """
-    rows = materialize(document_sets(docs, doc_id, text), "sets")
-    sets = materialize(rows.drop("doc").dropDuplicates(["set_id"]), "distinct-sets")
-    links = materialize(verified_links(candidate_pairs(sets), sets), "verified-links")
+    rows = materialize(document_sets(docs, doc_id, text).withColumn(
+        "row", F.monotonically_increasing_id()), "sets")
+    sets = materialize(rows.groupBy("set_id").agg(
+        F.min("row").alias("row"), F.min("n").alias("n"), F.min("sketch").alias("sketch")),
+        "distinct-sets")
+    pairs = materialize(candidate_pairs(rows, sets), "like-pairs")
+    links = materialize(verified_links(pairs, rows, sets), "verified-links")
     counts = (links.select("a").union(links.select("b")).groupBy("a")
               .agg(F.count(F.lit(1)).alias("n_links")).withColumnRenamed("a", "set_id"))
     roots = connected(links).withColumnRenamed("node", "set_id")
