@@ -128,10 +128,8 @@ def regression_metrics(predictions: DataFrame, model: str) -> DataFrame:
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.sum(err * err).alias("_sse"),
-        F.avg("label").alias("_mean"))
-    sst = predictions.crossJoin(F.broadcast(agg.select("_mean"))).agg(
-        F.sum((F.col("label") - F.col("_mean")) ** 2).alias("_sst"))
-    return agg.crossJoin(sst).select(
+        (F.count("label") * F.var_pop("label")).alias("_sst"))
+    return agg.select(
         F.lit(model).alias("model"), "test_rows", "rmse",
         (F.lit(1.0) - F.try_divide(F.col("_sse"), F.when(F.col("_sst") > 0, F.col("_sst"))))
         .alias("r2"))

@@ -12,13 +12,15 @@ def write_features_csv(rows: DataFrame, path: str) -> None:
     """Headerless CSV, 12 columns in the fixed order; nulls are empty fields."""
     (rows.select(*FEATURE_COLUMNS).write.mode("overwrite")
      .option("header", "false").option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads the headerless feature CSV with its fixed schema; an empty field is null."""
+    """Reads the headerless feature CSV with its fixed schema; an empty field is null.  Quoted line
+    breaks are part of the text."""
     return (spark.read.schema(FEATURE_SCHEMA).option("header", "false")
-            .option("mode", "FAILFAST").csv(path))
+            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 
 
 def write_json_chunks(df: DataFrame, path: str, group: str = "product_id",
