@@ -13,7 +13,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomstat.operators.joins import BROADCAST_MAX_ROWS
 from loomstat.schemas import INDICATOR_CODES, clean_code
+from loomstat.session import materialize
 
 ORDER_KEY = ("source_file", "scored_at")
 
@@ -75,9 +77,13 @@ def candidates(raw: DataFrame, predicate: Column) -> DataFrame:
 
     The predicate (on delivered columns) is pushed into the scan, so de-duplication only
     shuffles the keys that can possibly match; re-apply it to the current rows afterwards.
+    Too many keys to broadcast give back all keyed rows instead: a join would shuffle them one by
+    one, while the aggregate that follows combines the rows of a key in every task first.
     """
-    keys = raw.where(predicate).select("md5_id").distinct()
-    return raw.join(keys, "md5_id", "left_semi")
+    keys = materialize(raw.where(predicate).select("md5_id").distinct(), "candidate-keys")
+    if keys.count() > BROADCAST_MAX_ROWS:
+        return raw.where(F.col("md5_id").isNotNull())
+    return raw.join(F.broadcast(keys), "md5_id", "left_semi")
 
 
 def inputs_subset(*paths: str) -> Column:

@@ -6,7 +6,7 @@ inside a narrow value band; a second pass counts, per group, the rows below the
 aggregates the distinct values inside it.  Only the band, about 0.4% of a large group's
 values (the whole group below 1,500 values), is ever ordered, so a group holding a third of
 all rows is still split across tasks by partial aggregation.  If a bracket were ever missed,
-the statistic is null rather than wrong.
+the job stops with an error.
 """
 
 from __future__ import annotations
@@ -96,7 +96,12 @@ def rank_statistics(df: DataFrame, keys: list[str], value: str,
     picked = ranked.groupBy(*keys).agg(
         *[F.max(F.when(located(i), F.col("_val"))).alias(name) for i, name in enumerate(names)])
     result = join_null_safe(summary.select(*keys, "n", *extra.keys()), picked, keys, "left")
-    return result.select(*keys, "n", *names, *extra.keys())
+
+    def found(name: str) -> Column:
+        missed = F.raise_error(F.lit(f"no value found at the rank of {name}")).cast("double")
+        return F.when((F.col("n") > 0) & F.col(name).isNull(), missed).otherwise(F.col(name))
+
+    return result.select(*keys, "n", *[found(name).alias(name) for name in names], *extra.keys())
 
 
 def interpolated_quantiles(df: DataFrame, keys: list[str], value: str,

@@ -39,28 +39,35 @@ def summary(docs: DataFrame) -> DataFrame:
 
 # --- the keyed documents table -------------------------------------------------------------
 
-def load_documents(raw: DataFrame, table_dir: str, reset: bool = False,
-                   version: int | None = None) -> int:
-    """Load delivered rows into the documents table; returns the version written.
+def write_documents(docs: DataFrame, table_dir: str, loads: list[str] | None = None) -> int:
+    """Writes a new version of a documents table, stored by product type."""
+    return V.write_version(docs, table_dir, partition_by=("product_id",),
+                           ranges=("product_id", "md5_id"), loads=loads)
 
-    A reset, or a missing table, is a full reload.  Otherwise the batch is merged into the
-    newest version.  Passing the load's `version` makes a retried load a no-op.
+
+def load_documents(raw: DataFrame, table_dir: str, load: str, reset: bool = False) -> int:
+    """Load delivered rows into the documents table; returns the version that holds them.
+
+    `load` identifies these rows, such as the name of their delivery: a load that the table holds
+    already changes nothing, while equal rows of another load count again.  A reset, or a missing
+    table, is a full reload.  Otherwise the batch is merged into the newest version.
     """
     spark = raw.sparkSession
     batch = D.documents(raw)
     stored = None if reset else V.read_current(spark, table_dir)
-    merged = batch if stored is None else D.merge_documents(stored, batch)
-    if version is None and reset:
-        current = V.latest_version(spark, table_dir)
-        version = 1 if current is None else current + 1
-    return V.write_version(merged, table_dir, version, partition_by=("product_id",))
+    if stored is None:
+        return write_documents(batch, table_dir, [load])
+    loads = V.applied_loads(spark, table_dir)
+    if load in loads:
+        return V.latest_version(spark, table_dir)
+    return write_documents(D.merge_documents(stored, batch), table_dir, [*loads, load])
 
 
 def load_scored_results(spark: SparkSession, tables: str, table_dir: str | None = None
                         ) -> DataFrame:
     """Full load of the delivered rows; returns the stored table's summary columns."""
     table_dir = table_dir or os.path.join(run_dir(spark, "documents"), "documents")
-    load_documents(read_table(spark, tables, GARMENT_SCORES), table_dir, reset=True)
+    load_documents(read_table(spark, tables, GARMENT_SCORES), table_dir, tables, reset=True)
     return summary(V.read_current(spark, table_dir))
 
 
@@ -78,15 +85,19 @@ def classify_changes(spark: SparkSession, tables: str) -> DataFrame:
     return M.classify_changes(target.drop("delivered_rows"), incoming.drop("delivered_rows"))
 
 
-def upsert_documents(spark: SparkSession, tables: str, table_dir: str | None = None
-                     ) -> DataFrame:
-    """Loads earlier months, then merges December's batch as a new complete version."""
+def upsert_documents(spark: SparkSession, tables: str, table_dir: str | None = None,
+                     reset: bool = False) -> DataFrame:
+    """Merges earlier months, then December's batch into the stored table as a new complete version.
+
+    A missing table starts from the earlier months, as does every run with `reset`.  The same batch
+    again changes nothing.
+    """
     table_dir = table_dir or os.path.join(run_dir(spark, "upsert"), "documents")
-    target, incoming = _december_split(spark, tables)
-    V.write_version(target.drop("delivered_rows"), table_dir, 1, partition_by=("product_id",))
-    stored = V.read_current(spark, table_dir)
-    merged = M.upsert(stored, incoming.drop("delivered_rows").select(*stored.columns))
-    V.write_version(merged, table_dir, 2, partition_by=("product_id",))
+    target, incoming = (df.drop("delivered_rows") for df in _december_split(spark, tables))
+    stored = None if reset else V.read_current(spark, table_dir)
+    if stored is not None:
+        target = M.upsert(stored, target.select(*stored.columns))
+    write_documents(M.upsert(target, incoming.select(*target.columns)), table_dir)
     return V.read_current(spark, table_dir).select(
         "md5_id", "source_file", "scored_at", F.col("impacts.ecs").alias("ecs"),
         F.col("daysOfWear").alias("days_of_wear"))
@@ -94,9 +105,11 @@ def upsert_documents(spark: SparkSession, tables: str, table_dir: str | None = N
 
 def delete_products(spark: SparkSession, tables: str, table_dir: str | None = None
                     ) -> DataFrame:
-    """Applies deletion requests to a freshly loaded documents table; reports each key."""
+    """Applies deletion requests to the documents table, loaded first where there is none; reports
+    each key."""
     table_dir = table_dir or os.path.join(run_dir(spark, "delete"), "documents")
-    load_documents(read_table(spark, tables, GARMENT_SCORES), table_dir, reset=True)
+    if V.latest_version(spark, table_dir) is None:
+        load_documents(read_table(spark, tables, GARMENT_SCORES), table_dir, tables)
     return apply_deletions(V.read_current(spark, table_dir), table_dir,
                            read_table(spark, tables, DELETE_REQUESTS))
 
@@ -105,7 +118,7 @@ def apply_deletions(stored: DataFrame, table_dir: str, requests: DataFrame) -> D
     """Writes the table without the requested keys; returns the per-key report."""
     remaining, report = M.delete_by_key(stored, requests.select("md5_id", "request_id"))
     report = materialize(report, "deletions")
-    V.write_version(remaining, table_dir, partition_by=("product_id",))
+    write_documents(remaining, table_dir)
     return report
 
 
@@ -117,9 +130,9 @@ def write_lookup_layout(docs: DataFrame, path: str) -> None:
     Range partitioning on (product_id, md5_id) splits a large product type over many tasks
     (no single-task hot group), and per-file min/max statistics let a key lookup skip files.
     """
-    (docs.repartitionByRange("product_id", "md5_id")
-     .sortWithinPartitions("product_id", "md5_id")
-     .write.mode("overwrite").partitionBy("product_id").parquet(path))
+    ordered = (docs.repartitionByRange("product_id", "md5_id")
+               .sortWithinPartitions("product_id", "md5_id"))
+    V.in_folders(ordered, ("product_id",)).mode("overwrite").parquet(path)
 
 
 def lookup_layout(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:

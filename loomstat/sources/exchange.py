@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomstat.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA
-from loomstat.sources.versioned import path_exists
+from loomstat.sources.versioned import in_folders, path_exists
+
+# Spark's own format cuts a second's fraction after three digits.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_features_csv(rows: DataFrame, path: str) -> None:
@@ -30,15 +33,17 @@ def write_json_chunks(df: DataFrame, path: str, group: str = "product_id",
     No shuffle: every task writes its own rows into per-group folders and `maxRecordsPerFile`
     rolls files, so a group holding a large share of the rows is still written by many tasks.
     """
-    (df.write.mode("overwrite").partitionBy(group)
+    (in_folders(df, (group,)).mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT)
      .option("maxRecordsPerFile", rows_per_file).json(path))
 
 
 def read_json_dir(spark: SparkSession, path: str, schema, multi_line: bool = True,
                   pattern: str = "*.json") -> DataFrame:
     """Every `*.json` file of a folder with a fixed schema; a file may hold one JSON array of
-    records (`multi_line`) or JSON Lines.  A missing folder gives an empty table."""
+    records (`multi_line`) or JSON Lines.  A missing folder gives an empty table; a malformed file
+    stops the read with an error that names it."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("multiLine", multi_line)
-            .option("pathGlobFilter", pattern).option("mode", "PERMISSIVE").json(path))
+            .option("pathGlobFilter", pattern).option("mode", "FAILFAST")
+            .option("timestampFormat", TIMESTAMP_FORMAT).json(path))

@@ -4,6 +4,8 @@ Plain Parquet cannot be rewritten in place by a plan that reads it, so every cha
 new complete version `v=<n>` next to the old ones, and readers take the newest version whose
 write committed (it holds `_SUCCESS`).  Readers therefore see the old or the new table, never a
 partial one.  One writer per table is assumed; a table format with MERGE can replace this.
+
+A version also names the loads it holds, so that a load can tell whether it was applied before.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PREFIX = "v="
@@ -60,6 +63,27 @@ def _schema_path(table_dir: str, version: int) -> str:
     return version_path(table_dir, version) + ".schema.json"
 
 
+def _loads_path(table_dir: str, version: int) -> str:
+    return version_path(table_dir, version) + ".loads.json"
+
+
+def applied_loads(spark: SparkSession, table_dir: str) -> list[str]:
+    """Identities of the loads that the newest committed version holds."""
+    version = latest_version(spark, table_dir)
+    text = None if version is None else _read_text(spark, _loads_path(table_dir, version))
+    return json.loads(text) if text else []
+
+
+def in_folders(df: DataFrame, columns: tuple[str, ...]):
+    """A writer that puts rows into one folder per value of `columns`.
+
+    Folders are named by copies (`by_<column>`), and the files keep the columns themselves: a folder
+    name cannot tell an empty string from null.
+    """
+    copies = {f"by_{c}": F.col(c) for c in columns}
+    return df.withColumns(copies).write.partitionBy(*copies)
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs(spark, path)
     out = fs.create(jpath, True)
@@ -86,9 +110,11 @@ def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame
     which has no data files, still reads as an empty table)."""
     schema = _read_text(spark, _schema_path(table_dir, version))
     reader = spark.read
-    if schema:
-        reader = reader.schema(StructType.fromJson(json.loads(schema)))
-    return reader.parquet(version_path(table_dir, version))
+    if not schema:
+        return reader.parquet(version_path(table_dir, version))
+    schema = StructType.fromJson(json.loads(schema))
+    stored = reader.schema(schema).parquet(version_path(table_dir, version))
+    return stored.select(*[F.col(f"`{name}`") for name in schema.names])
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -100,12 +126,14 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def write_version(df: DataFrame, table_dir: str, version: int | None = None,
-                  partition_by: tuple[str, ...] = (), sort_within: tuple[str, ...] = (),
-                  max_records_per_file: int | None = None) -> int:
+                  partition_by: tuple[str, ...] = (), ranges: tuple[str, ...] = (),
+                  loads: list[str] | None = None) -> int:
     """Write `df` as a new complete version; returns its number.
 
     Passing an explicit `version` makes the write idempotent for retried micro-batches: a version
-    that already committed is left as it is.
+    that already committed is left as it is.  `ranges` deals the rows by ranges of these columns, so
+    that each task writes to few of the folders that `partition_by` makes.  `loads` names the loads
+    the version holds; without it, those of the version before stay.
     """
     spark = df.sparkSession
     if version is None:
@@ -114,15 +142,11 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None,
     elif has_version(spark, table_dir, version):
         return version
     _write_text(spark, _schema_path(table_dir, version), df.schema.json())
-    out = df
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(version_path(table_dir, version))
+    loads = applied_loads(spark, table_dir) if loads is None else loads
+    _write_text(spark, _loads_path(table_dir, version), json.dumps(loads))
+    out = df.repartitionByRange(*ranges) if ranges else df
+    writer = in_folders(out, partition_by) if partition_by else out.write
+    writer.mode("overwrite").parquet(version_path(table_dir, version))
     return version
 
 

@@ -86,11 +86,12 @@ def test_incremental_loads_equal_one_load(spark, small_dir, tmp_path):
     from loomstat.sources.tables import read_table
     raw = read_table(spark, small_dir, "garment_scores")
     one = str(tmp_path / "one")
-    mt.load_documents(raw, one, reset=True)
+    mt.load_documents(raw, one, "all")
     parts = str(tmp_path / "parts")
-    mt.load_documents(raw.where(F.col("md5_id") >= "8"), parts, reset=True)
-    mt.load_documents(raw.where(F.col("md5_id") < "8"), parts, version=2)
-    mt.load_documents(raw.where(F.col("md5_id") < "8"), parts, version=2)  # a retried load
+    mt.load_documents(raw.where(F.col("md5_id") >= "8"), parts, "high")
+    mt.load_documents(raw.where(F.col("md5_id") < "8"), parts, "low")
+    mt.load_documents(raw.where(F.col("md5_id") < "8"), parts, "low")  # a retried load
+    mt.load_documents(raw.where(F.col("md5_id") >= "8"), parts, "high")
     a = mt.summary(V.read_current(spark, one))
     b = mt.summary(V.read_current(spark, parts))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
