@@ -1,19 +1,20 @@
 """Documents whose sets of word 5-grams have a Jaccard similarity of 0.8 or more.
 
 The join follows chosen paths: in each of several runs a text picks a few of its 5-grams by a hash
-that all texts share, and texts that pick the same one meet in a bucket.  A bucket with many texts
-is split again by further picks.  Small buckets compare every pair; a bucket that stays large (a
-crowd of near copies) compares every text with the bucket's leader, which differs from run to run.
-Every proposed pair is checked on the whole sets before it counts as a link.
+that all texts share, and texts that pick the same one meet in a bucket.  A small bucket compares
+every pair.  A large one is split by further picks if its texts are mostly unlike; a crowd of like
+texts would only be repeated by that, so crowds that share texts are joined and compare every pair
+once, in blocks.  Every proposed pair is checked on the whole sets before it counts as a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.llm.shingles import mix, ngram_hashes, word_hashes
@@ -24,6 +25,10 @@ SIMILARITY = 0.8
 RUNS = 6
 PICKS = 2.0
 SMALL_BUCKET = 16
+SPLITS = 6
+CROWD_SIMILARITY = 0.25  # from here on, splitting makes more large buckets than it takes apart
+BLOCK_SETS = 1024
+BLOCK_GRAMS = 2_000_000
 SKETCH_BITS = 64
 MAX_UNLIKE_BITS = 20  # texts at 0.8 differ in 6.4 of 64 bits on average
 
@@ -106,36 +111,132 @@ def _split_again(crowded: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFr
             .mapInArrow(split, "path bigint, set_id bigint"))
 
 
-def candidate_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of set ids that met in a bucket and have like sizes and sketches."""
+def _average_similarity() -> Column:
+    """How alike the sets of a bucket are on average, from how often they agree in each sketch bit."""
+    ones = [F.avg(F.getbit("sketch", F.lit(i)).cast("double")) for i in range(SKETCH_BITS)]
+    return sum((F.pow(2 * one - 1, F.lit(2)) for one in ones), F.lit(0.0)) / SKETCH_BITS
+
+
+def meetings(rows: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of set ids that met in a small bucket, and the `crowd` of every `set_id` that
+    was in a large one whose sets are too much alike to be split."""
     entries = rows.select(F.explode("paths").alias("path"), "set_id").distinct()
-    brief = sets.select("set_id", "n", "sketch")
-    proposed = []
-    for level in range(2):
+    proposed, crowded = [], []
+    for level in range(SPLITS + 1):
         entries = materialize(entries, "bucket-entries")
-        buckets = materialize(
-            entries.groupBy("path").agg(F.count(F.lit(1)).alias("members"),
-                                        F.min(F.struct(F.xxhash64("path", "set_id"), "set_id"))
-                                        ["set_id"].alias("leader")).where("members > 1"), "buckets")
-        small = buckets.where(F.col("members") <= SMALL_BUCKET).select("path")
-        members = (entries.join(small, "path").groupBy("path")
-                   .agg(F.array_sort(F.collect_set("set_id")).alias("s")))
+        buckets = materialize(entries.groupBy("path").agg(F.count(F.lit(1)).alias("members"))
+                              .where("members > 1"), "buckets")
+        members = (entries.join(buckets.where(F.col("members") <= SMALL_BUCKET), "path")
+                   .groupBy("path").agg(F.array_sort(F.collect_set("set_id")).alias("s")))
         proposed.append(members.select(F.explode("s").alias("a"), "s").select(
             "a", F.explode(F.filter("s", lambda b: b > F.col("a"))).alias("b")))
-        large = entries.join(buckets.where(F.col("members") > SMALL_BUCKET), "path")
-        if level == 0:
-            entries = _split_again(large.select("path", "set_id"), rows, sets)
-    proposed.append(large.where("set_id != leader").select(
-        F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")))
-    pairs = materialize(proposed[0].union(proposed[1]).union(proposed[2]).distinct(), "met")
-    left = brief.select(F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
-    right = brief.select(F.col("set_id").alias("b"), F.col("n").alias("nb"),
-                         F.col("sketch").alias("sb"))
+        full = buckets.where(F.col("members") > SMALL_BUCKET).select("path")
+        if full.isEmpty():
+            break
+        large = entries.join(full, "path")
+        alike = materialize(large.join(sets.select("set_id", "sketch"), "set_id").groupBy("path").agg(
+            F.min("set_id").alias("first"), _average_similarity().alias("similarity")), "alike")
+        stay = F.lit(level == SPLITS) | (F.col("similarity") >= CROWD_SIMILARITY)
+        crowded.append(large.join(alike.where(stay), "path").select("set_id", "first"))
+        entries = _split_again(large.join(alike.where(~stay), "path").select("path", "set_id"),
+                               rows, sets)
+    pairs = materialize(reduce(DataFrame.union, proposed).distinct(), "met")
+    if not crowded:
+        return pairs, sets.select("set_id", F.col("set_id").alias("crowd")).where("false")
+    crowded = materialize(reduce(DataFrame.union, crowded).distinct(), "crowded")
+    roots = connected(crowded.where("set_id != first").toDF("a", "b"))
+    return pairs, materialize(crowded.select("set_id").distinct().join(
+        roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+            "set_id", F.coalesce("root", "set_id").alias("crowd")), "crowds")
+
+
+def candidate_pairs(pairs: DataFrame, crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with like sizes and sketches that are not of one crowd."""
+    brief = sets.select("set_id", "n", "sketch").join(crowds, "set_id", "left")
+    left, right = brief.toDF("a", "na", "sa", "ca"), brief.toDF("b", "nb", "sb", "cb")
     like = ((F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb"))
-            & (F.bit_count(F.col("sa").bitwiseXOR(F.col("sb"))) <= MAX_UNLIKE_BITS))
+            & (F.bit_count(F.col("sa").bitwiseXOR(F.col("sb"))) <= MAX_UNLIKE_BITS)
+            & F.coalesce(F.col("ca") != F.col("cb"), F.lit(True)))
     return pairs.join(left, "a").join(right, "b").where(like).select("a", "b")
 
 
+def _shared_grams(x: list[np.ndarray], y: list[np.ndarray], like: np.ndarray) -> np.ndarray:
+    """How many 5-grams each set of `x` shares with each of `y`, at least where `like` holds."""
+    shared = np.zeros(like.shape, np.float32)
+    if like.sum() <= 8 * sum(like.shape):
+        for i, j in zip(*np.nonzero(like)):
+            shared[i, j] = len(np.intersect1d(x[i], y[j], assume_unique=True))
+        return shared
+    common = np.intersect1d(np.concatenate(x), np.concatenate(y))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.searchsorted(common, grams)
+        held = common[np.minimum(at, len(common) - 1)] == grams if len(common) else at < 0
+        return owner[held], at[held]
+
+    sides = places(x), places(y)
+    for start in range(0, len(common), 4096):
+        parts = []
+        for (owner, at), size in zip(sides, like.shape):
+            part = np.zeros((size, min(4096, len(common) - start)), np.float32)
+            here = (at >= start) & (at < start + 4096)
+            part[owner[here], at[here] - start] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    return shared
+
+
+def _compare_blocks(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Links between two blocks of a crowd, or within one: `n` of each set, and a tree of them."""
+    table = table.combine_chunks()
+    block = table["block"].to_numpy()
+    x = np.flatnonzero(block == key[1].as_py())
+    y = np.flatnonzero(block == key[2].as_py())
+    ids, sketch = table["set_id"].to_numpy(), table["sketch"].to_numpy()
+    grams = [np.frombuffer(g.as_py(), np.uint32) for g in table["grams"]]
+    size = np.array([len(g) for g in grams], np.float64)
+    linked = np.zeros((len(ids), len(ids)), bool)
+    if len(x) and len(y):
+        unlike = np.bitwise_count((sketch[x, None] ^ sketch[None, y]).view(np.uint64))
+        sizes = size[x, None], size[None, y]
+        like = ((unlike <= MAX_UNLIKE_BITS) & (x[:, None] != y[None, :])
+                & (np.minimum(*sizes) >= SIMILARITY * np.maximum(*sizes)))
+        shared = _shared_grams([grams[i] for i in x], [grams[i] for i in y], like)
+        found = like & (shared >= SIMILARITY * (sizes[0] + sizes[1] - shared))
+        linked[np.ix_(x, y)] = found
+        linked[np.ix_(y, x)] = found.T
+    above = np.full(len(ids), -1)
+    for start in range(len(ids)):
+        if above[start] < 0:
+            above[start], reached = start, [start]
+            while reached:
+                at = reached.pop()
+                fresh = np.flatnonzero(linked[at] & (above < 0))
+                above[fresh] = at
+                reached += fresh.tolist()
+    n = linked.sum(axis=1)
+    return pa.table({"a": ids[n > 0], "b": ids[above[n > 0]], "n": n[n > 0].astype(np.int64)})
+
+
+def crowd_links(crowds: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compares every two sets of a crowd, in blocks that are dealt to different tasks.
+
+    A row (a, b, n) says that `a` has `n` links in two blocks; `b` is one of them or `a` itself,
+    and over all rows these links join what all links join.
+    """
+    members = crowds.join(sets.select("set_id", "n", "sketch"), "set_id")
+    blocks = members.groupBy("crowd").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_GRAMS, F.lit(1))).cast("int").alias("blocks"))
+    placed = _grams_of(members.join(blocks, "crowd").withColumn(
+        "block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")), rows, sets.select("set_id", "row"))
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select("crowd", F.least("block", "other").alias("i"),
+                        F.greatest("block", "other").alias("j"), "block", "set_id", "sketch", "grams"
+                        ).groupBy("crowd", "i", "j").applyInArrow(
+                            _compare_blocks, "a bigint, b bigint, n bigint")
+
+
 def verified_links(pairs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose whole sets have the wanted similarity."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,11 +293,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sets = materialize(rows.groupBy("set_id").agg(
         F.min("row").alias("row"), F.min("n").alias("n"), F.min("sketch").alias("sketch")),
         "distinct-sets")
-    pairs = materialize(candidate_pairs(rows, sets), "like-pairs")
-    links = materialize(verified_links(pairs, rows, sets), "verified-links")
-    counts = (links.select("a").union(links.select("b")).groupBy("a")
-              .agg(F.count(F.lit(1)).alias("n_links")).withColumnRenamed("a", "set_id"))
-    roots = connected(links).withColumnRenamed("node", "set_id")
+    met, crowds = meetings(rows, sets)
+    pairs = materialize(candidate_pairs(met, crowds, sets), "like-pairs")
+    links = verified_links(pairs, rows, sets).withColumn("n", F.lit(1).cast("long"))
+    links = materialize(links.union(links.select("b", "a", "n")).union(
+        crowd_links(crowds, rows, sets)), "verified-links")
+    counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("n_links"))
+    roots = connected(links.where("a != b")).withColumnRenamed("node", "set_id")
     named = materialize(rows.select("doc", "set_id").join(roots, "set_id", "left").join(
         counts, "set_id", "left").select(
             F.col("doc").alias("doc_id"), "set_id", F.coalesce("root", "set_id").alias("root"),
