@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.llm.shingles import mix, ngram_hashes, word_hashes
+from loomstat.llm.text import text_or_empty
 from loomstat.session import materialize
 
 NGRAM_WORDS = 5
@@ -33,9 +34,9 @@ SKETCH_BITS = 64
 MAX_UNLIKE_BITS = 20  # texts at 0.8 differ in 6.4 of 64 bits on average
 
 _SEEDS = mix(np.arange(1, SKETCH_BITS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_SET = "doc bigint, set_id bigint, n int, sketch bigint, grams binary, paths array<bigint>"
-_ARROW_SET = pa.schema([("doc", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()),
-                        ("sketch", pa.int64()), ("grams", pa.binary()),
+_SET = "doc bigint, text_id bigint, set_id bigint, n int, sketch bigint, grams binary, paths array<bigint>"
+_ARROW_SET = pa.schema([("doc", pa.int64()), ("text_id", pa.int64()), ("set_id", pa.int64()),
+                        ("n", pa.int32()), ("sketch", pa.int64()), ("grams", pa.binary()),
                         ("paths", pa.list_(pa.int64()))])
 
 
@@ -69,20 +70,22 @@ def document_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
         for batch in batches:
             rows = []
-            for key, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for key, text_id, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                           batch.column(2)):
                 full = np.unique(ngram_hashes(word_hashes(words.as_py()), NGRAM_WORDS))
                 stored = _stored(full)
                 grams = stored.astype(np.uint64)
                 paths = np.unique(np.concatenate([choose_paths(grams, r) for r in range(RUNS)]))
                 identity = np.array([xxhash.xxh3_64_intdigest(full.tobytes())], np.uint64)
-                rows.append((key, int(identity.view(np.int64)[0]), len(grams), _sketch(grams),
-                             stored.tobytes(), paths))
+                rows.append((key, text_id, int(identity.view(np.int64)[0]), len(grams),
+                             _sketch(grams), stored.tobytes(), paths))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), _ARROW_SET.types)],
                     schema=_ARROW_SET)
 
-    return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(build, _SET)
+    return docs.select(F.col(doc_id).cast("long"), F.xxhash64(text_or_empty(text)), F.col(text)
+                       ).mapInArrow(build, _SET)
 
 
 def _grams_of(wanted: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -215,24 +218,25 @@ def _compare_blocks(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
                 fresh = np.flatnonzero(linked[at] & (above < 0))
                 above[fresh] = at
                 reached += fresh.tolist()
-    n = linked.sum(axis=1)
-    return pa.table({"a": ids[n > 0], "b": ids[above[n > 0]], "n": n[n > 0].astype(np.int64)})
+    n = linked @ table["texts"].to_numpy()
+    return pa.table({"a": ids[n > 0], "b": ids[above[n > 0]], "n": n[n > 0]})
 
 
 def crowd_links(crowds: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Compares every two sets of a crowd, in blocks that are dealt to different tasks.
 
-    A row (a, b, n) says that `a` has `n` links in two blocks; `b` is one of them or `a` itself,
+    A row (a, b, n) says that `a` has links to `n` texts in two blocks; `b` is one of them or `a` itself,
     and over all rows these links join what all links join.
     """
-    members = crowds.join(sets.select("set_id", "n", "sketch"), "set_id")
+    members = crowds.join(sets.select("set_id", "n", "sketch", "texts"), "set_id")
     blocks = members.groupBy("crowd").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_GRAMS, F.lit(1))).cast("int").alias("blocks"))
     placed = _grams_of(members.join(blocks, "crowd").withColumn(
         "block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")), rows, sets.select("set_id", "row"))
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return dealt.select("crowd", F.least("block", "other").alias("i"),
-                        F.greatest("block", "other").alias("j"), "block", "set_id", "sketch", "grams"
+                        F.greatest("block", "other").alias("j"), "block", "set_id", "sketch", "texts",
+                        "grams"
                         ).groupBy("crowd", "i", "j").applyInArrow(
                             _compare_blocks, "a bigint, b bigint, n bigint")
 
@@ -282,27 +286,31 @@ def connected(links: DataFrame) -> DataFrame:
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: `doc_id`, `set_id`, `class_id` (the smallest id in its class) and
-    `n_links`, the links found from its text to different texts.
+    `n_links`, the different texts that its text was found to be similar to.
 
-    Texts with the same set of 5-grams form one class from the start and are not paired.  A text of
+    Texts with the same set of 5-grams form one class from the start and are not paired, but count.  A text of
     under five words is a single gram; texts without words are alike.  A null text is empty.  A row
     without an id takes part, and its class is named by the smallest id there is.
     """
     rows = materialize(document_sets(docs, doc_id, text).withColumn(
         "row", F.monotonically_increasing_id()), "sets")
-    sets = materialize(rows.groupBy("set_id").agg(
-        F.min("row").alias("row"), F.min("n").alias("n"), F.min("sketch").alias("sketch")),
-        "distinct-sets")
+    first = [F.min(c).alias(c) for c in ("row", "n", "sketch")]
+    sets = materialize(rows.groupBy("set_id", "text_id").agg(*first).groupBy("set_id").agg(
+        *first, F.count(F.lit(1)).alias("texts")), "distinct-sets")
     met, crowds = meetings(rows, sets)
     pairs = materialize(candidate_pairs(met, crowds, sets), "like-pairs")
-    links = verified_links(pairs, rows, sets).withColumn("n", F.lit(1).cast("long"))
-    links = materialize(links.union(links.select("b", "a", "n")).union(
-        crowd_links(crowds, rows, sets)), "verified-links")
-    counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("n_links"))
+    links = materialize(verified_links(pairs, rows, sets), "verified-pairs")
+    links = links.union(links.select("b", "a")).join(
+        sets.select(F.col("set_id").alias("b"), "texts"), "b").select("a", "b", "texts")
+    links = materialize(links.union(crowd_links(crowds, rows, sets)).toDF("a", "b", "n"),
+                        "verified-links")
+    others = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("others"))
+    counts = sets.join(others, "set_id", "left").select(
+        "set_id", (F.coalesce("others", F.lit(0)) + F.col("texts") - 1).alias("n_links"))
     roots = connected(links.where("a != b")).withColumnRenamed("node", "set_id")
     named = materialize(rows.select("doc", "set_id").join(roots, "set_id", "left").join(
-        counts, "set_id", "left").select(
+        counts, "set_id").select(
             F.col("doc").alias("doc_id"), "set_id", F.coalesce("root", "set_id").alias("root"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")
+            "n_links"), "classes")
     names = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return named.join(names, "root").select("doc_id", "set_id", "class_id", "n_links")
