@@ -46,12 +46,13 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    classes = similar_sets.similar_documents(docs)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    rows = docs.select(*COLUMNS).join(first.withColumnRenamed("doc_id", "__id"),
-                                      F.col("doc_id").eqNullSafe(F.col("__id"))).drop("__id")
-    return rows.dropDuplicates(["doc_id"])
+    """The document with the smallest id of every group of near copies; one without an id only
+    where no other has one."""
+    first = similar_sets.similar_documents(docs).groupBy("root").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first"))
+    chosen = first.select("first.doc_id", F.col("first.text_id").alias("text_hash"))
+    return (_matching(_with_text_hash(docs), chosen).dropDuplicates(["doc_id", "text_hash"])
+            .select(*COLUMNS))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def similar_classes(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near copies that each of `documents` belongs to."""
-    return similar_sets.similar_documents(read_table(spark, tables, "documents")).drop("set_id")
+    return similar_sets.similar_documents(read_table(spark, tables, "documents")).drop(
+        "text_id", "set_id", "root")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

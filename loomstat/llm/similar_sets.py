@@ -285,8 +285,8 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: `doc_id`, `set_id`, `class_id` (the smallest id in its class) and
-    `n_links`, the different texts that its text was found to be similar to.
+    """One row per document: `doc_id`, `text_id` (its text's hash), `set_id`, `root` (which tells
+    classes apart, whatever their ids), `class_id` (the smallest id in its class) and `n_links`, the different texts that its text was found to be similar to.
 
     Texts with the same set of 5-grams form one class from the start and are not paired, but count.  A text of
     under five words is a single gram; texts without words are alike.  A null text is empty.  A row
@@ -308,9 +308,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     counts = sets.join(others, "set_id", "left").select(
         "set_id", (F.coalesce("others", F.lit(0)) + F.col("texts") - 1).alias("n_links"))
     roots = connected(links.where("a != b")).withColumnRenamed("node", "set_id")
-    named = materialize(rows.select("doc", "set_id").join(roots, "set_id", "left").join(
+    named = materialize(rows.select("doc", "text_id", "set_id").join(roots, "set_id", "left").join(
         counts, "set_id").select(
-            F.col("doc").alias("doc_id"), "set_id", F.coalesce("root", "set_id").alias("root"),
+            F.col("doc").alias("doc_id"), "text_id", "set_id", F.coalesce("root", "set_id").alias("root"),
             "n_links"), "classes")
     names = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return named.join(names, "root").select("doc_id", "set_id", "class_id", "n_links")
+    return named.join(names, "root").select("doc_id", "text_id", "set_id", "root", "class_id", "n_links")
