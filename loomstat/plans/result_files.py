@@ -17,14 +17,60 @@ from loomstat.sources.exchange import TIMESTAMP_FORMAT
 _FILE = "value string, source_file string"
 
 
-def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`source_file`, its text as `value`, and `readable`: whether that is a JSON array.
+def _text(spark: SparkSession, folder: str, whole: bool) -> DataFrame:
+    return (spark.read.schema(_FILE).text(folder, wholetext=whole)
+            if V.path_exists(spark, folder) else spark.createDataFrame([], _FILE))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that is not blank, with its elements as a JSON array of their own (`value`)."""
+    text = F.regexp_replace("value", r"\s+$|^\s+", "")
+    opened, closed = F.regexp_replace("text", r"^\[\s*", ""), r"\s*\]$"
+    return (_text(spark, folder, False).withColumn("text", text).where("text != ''")
+            .withColumn("opens", F.startswith("text", F.lit("[")))
+            .withColumn("closes", F.endswith("text", F.lit("]")))
+            .withColumn("text", F.regexp_replace(opened, closed, ""))
+            .withColumn("before", F.startswith("text", F.lit(",")))
+            .withColumn("after", F.endswith("text", F.lit(",")) & (F.length("text") > 1))
+            .withColumn("filled", F.col("text") != "")
+            .withColumn("value", F.concat(F.lit("["), F.regexp_replace("text", "^,|,$", ""), F.lit("]"))))
+
+
+def _files_of_lines(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files that are one JSON array in which no element spans several lines."""
+    if not V.path_exists(spark, folder):
+        return []
+    lines = _lines(spark, folder).withColumn("place", F.struct(
+        F.col("_metadata.file_block_start"), F.monotonically_increasing_id()))
+    place, element = F.col("place"), F.when(F.col("filled"), F.col("place"))
+    inner = F.count_if("filled") - 1
+    between = ((F.count_if("after") == inner) & (F.count_if("before") == 0) & ~F.max_by("after", element)
+               ) | ((F.count_if("before") == inner) & (F.count_if("after") == 0)
+                    & ~F.min_by("before", element))
+    whole = ((F.count_if("opens") == 1) & F.min_by("opens", place)
+             & (F.count_if("closes") == 1) & F.max_by("closes", place)
+             & F.every(F.json_array_length("value").isNotNull()) & ((inner < 0) | between))
+    return [r["source_file"] for r in lines.groupBy("source_file").agg(whole.alias("whole"))
+            .where("whole").select("source_file").collect()]  # one per file
+
+
+def read_result_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files (`source_file`, `readable`: whether it is a JSON array), and the texts of the readable
+    ones as JSON arrays (`source_file`, `value`).
 
     Every file lies in a folder of its own named `source_file=<name>`.  A missing folder has none.
+    A file with one element per line is read by its lines, in as many tasks as its size needs; only
+    files in another layout, and damaged ones, are read as one text.
     """
-    files = (spark.read.schema(_FILE).option("wholetext", "true").text(folder)
-             if V.path_exists(spark, folder) else spark.createDataFrame([], _FILE))
-    return files.withColumn("readable", F.json_array_length("value").isNotNull())
+    names = _files_of_lines(spark, folder)
+    by_lines = F.coalesce(F.col("source_file").isin(names), F.lit(False))
+    other = _text(spark, folder, True).where(~by_lines).withColumn(
+        "readable", F.json_array_length("value").isNotNull())
+    files = spark.createDataFrame([(n, True) for n in names], "source_file string, readable boolean")
+    texts = other.where("readable").select("source_file", "value")
+    if names:
+        texts = texts.union(_lines(spark, folder).where(by_lines).select("source_file", "value"))
+    return files.union(other.select("source_file", "readable")), texts
 
 
 def load_result_files(spark: SparkSession, folder: str, schema: T.StructType,
@@ -35,9 +81,9 @@ def load_result_files(spark: SparkSession, folder: str, schema: T.StructType,
     `documents` counts a file's rows, `keys` their distinct hashes, and `new_keys` those that no
     file of a smaller name holds.  A damaged file counts nothing and does not stop the others.
     """
-    files = read_result_files(spark, folder)
+    files, texts = read_result_files(spark, folder)
     rows = F.from_json("value", T.ArrayType(schema), {"timestampFormat": TIMESTAMP_FORMAT})
-    received = materialize(files.where("readable").select(
+    received = materialize(texts.select(
         F.col("source_file").alias("file"), F.explode(rows).alias("row")), "result-files")
     _load_new_files(received, table_dir)
 
