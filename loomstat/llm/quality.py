@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -26,6 +27,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 KEPT_SHARE = 0.75
+LEAST_GROUP = 20  # documents from which a group has estimates of its own
 STEPS = 3
 CUTOFF = 60.0  # squared distance; a normal vector exceeds 26 once in 10,000 cases
 MEDIAN_CHI2 = 4.351  # median squared length of a normal vector with five parts
@@ -135,6 +137,22 @@ def robust_distances(rows: DataFrame, groups: list[str], steps: int = STEPS,
     return measured.withColumn("distance", F.col("distance") / scale).drop("limit")
 
 
+def _distances_by_size(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """`robust_distances` of each row in its group; in a small one, by the estimates of all rows that
+    share the first of `groups`, or of all rows where those are few too."""
+    pools = [groups, groups[:1], ["everyone"]]
+    sized = rows.withColumn("everyone", F.lit(True))
+    for i, pool in enumerate(pools[:2]):
+        sizes = sized_side(rows.groupBy(*pool).agg(F.count(F.lit(1)).alias(f"size{i}")))
+        sized = join_null_safe(sized, sizes, pool)
+    level = F.when(F.col("size0") >= LEAST_GROUP, 0).when(F.col("size1") >= LEAST_GROUP, 1).otherwise(2)
+    sized = materialize(sized.withColumn("level", level).drop("size0", "size1"), "sized-groups")
+    used = sorted(r["level"] for r in sized.select("level").distinct().collect())  # three at most
+    measured = [robust_distances(sized if i else sized.where("level = 0"), pools[i]).where(
+        F.col("level") == i) for i in used or [0]]
+    return reduce(DataFrame.unionByName, measured).drop("everyone", "level")
+
+
 def judge_documents(docs: DataFrame, keys: list[str], text: str = "text",
                     groups: tuple[str, str] = ("lang", "source"),
                     cutoff: float = CUTOFF) -> DataFrame:
@@ -142,14 +160,14 @@ def judge_documents(docs: DataFrame, keys: list[str], text: str = "text",
 
     Texts under 20 words or with over 30% of their words in repeated 8-word windows fail the fixed
     limits and stay out of the estimates.  A null text has no words; a null language or source is a
-    group of its own.  A group in which every text fails has no estimates and keeps none.
+    group of its own.  A group with few texts left is judged by the estimates of its language, or of all.
     """
     groups = list(groups)
     counted = materialize(document_counts(docs, list(dict.fromkeys([*keys, *groups])), text)
                           .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
                               100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))),
                           "text-counts")
-    passed = robust_distances(counted.where(~F.col("base_failed")), groups)
+    passed = _distances_by_size(counted.where(~F.col("base_failed")), groups)
     failed = counted.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return (passed.unionByName(failed)
             .withColumn("kept", F.coalesce(F.col("distance") <= cutoff, F.lit(False)))
