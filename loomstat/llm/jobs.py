@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm import (hilbert, line_dedup, mixing, order_minhash, packing, personal_data,
-                          quality, similar_sets, token_planes, warc)
+from loomstat.llm import (decontamination, fill_middle, hilbert, line_dedup, mixing, order_minhash,
+                          packing, personal_data, quality, similar_sets, token_planes, warc,
+                          whitening)
 from loomstat.llm.text import text_or_empty
 from loomstat.llm.tokens import default_tokenizer
 from loomstat.session import materialize, run_dir
@@ -90,3 +91,31 @@ def token_files(spark: SparkSession, tables: str, tokenizer: str | None = None)
                                     tokenizer or default_tokenizer())
     return token_planes.read_token_planes(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each of `documents` lie in passages of `benchmark`, and of which items."""
+    marked = decontamination.mark_benchmark(
+        read_table(spark, tables, "documents").select("doc_id", "text"),
+        read_table(spark, tables, "benchmark"))
+    hit = F.aggregate("hits", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
+    listed = F.array_join(F.array_sort("items"), ",")
+    return marked.select(
+        "doc_id", "n_words", hit.cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed.cast("binary"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"))
+
+
+def middle_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """`documents` as fill-in-the-middle examples, with a hash of each and of the text it restores."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    restored = fill_middle.restore_text(fill_middle.fill_in_middle(docs))
+    return restored.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        *[F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")])
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """`embeddings` along their 16 leading principal components, in standard deviations."""
+    return whitening.whiten(read_table(spark, tables, "embeddings"))
