@@ -2,7 +2,8 @@
 
 A byte-level BPE tokenizer splits a text into words before it merges anything, so a text's ids are
 those of its words in a row.  Splitting by the same pattern and keeping each word's ids in a
-dictionary gives the ids of the whole text for one look-up per word.
+dictionary gives the ids of the whole text for one look-up per word.  Texts that name one of the file's
+added tokens, such as an end mark, are left to the tokenizer as a whole.
 """
 
 from __future__ import annotations
@@ -55,8 +56,7 @@ class _WordIds(dict):
 class TokenEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with a `tokenizers` file.
 
-    Strings that name a special token are ordinary text.  At most about `max_words` words are
-    remembered.  A tokenizer of another kind encodes each text whole.
+    At most about `max_words` words are remembered.  A tokenizer of another kind encodes each text whole.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000) -> None:
@@ -64,24 +64,24 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._words = _WordIds(self._tokenizer.model)
         self._max_words = max_words
         self._any_words = regex.compile(_ANY_WORDS)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         split = spec.get("pre_tokenizer") or {}
+        added = [re.escape(t["content"]) for t in spec.get("added_tokens", [])]
+        self._added = re.compile("|".join(added)) if added else None
         self._by_word = (
             spec.get("normalizer") is None and split.get("type") == "ByteLevel"
-            and not split.get("add_prefix_space") and split.get("use_regex", True)
-            and all(t.get("special") for t in spec.get("added_tokens", [])))
+            and not split.get("add_prefix_space") and split.get("use_regex", True))
 
     def encode_whole(self, text: str) -> bytes:
         encoded = self._tokenizer.encode(text, add_special_tokens=False)
         return np.array(encoded.ids, dtype=ID_TYPE).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self._by_word:
+        if not self._by_word or (self._added and self._added.search(text)):
             return self.encode_whole(text)
         if len(self._words) > self._max_words:
             self._words.clear()
