@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from loomstat.llm.shingles import mix
+from loomstat.llm.text import BLANKS
 
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -66,10 +67,13 @@ class WordHasher:
             self._powers, self._inverses = (np.multiply.accumulate(s) for s in steps)
 
     def __call__(self, texts: pa.Array) -> Words:
-        data, offsets = utf8(texts)
+        return self.split(*utf8(texts))
+
+    def split(self, data: np.ndarray, offsets: np.ndarray) -> Words:
+        """The words of texts that `utf8` has put in a row."""
         if not len(data):
-            return Words(np.zeros(0, np.uint64), np.zeros(len(texts), np.int64),
-                         np.zeros(len(texts), np.int64))
+            none = np.zeros(len(offsets) - 1, np.int64)
+            return Words(np.zeros(0, np.uint64), none, none)
         inside = self._inside[data]
         opens = inside.copy()
         opens[1:] &= ~inside[:-1]
@@ -91,3 +95,12 @@ class WordHasher:
                                * self._inverses[starts[a:b] - low])
         ends = np.searchsorted(starts, offsets[1:])
         return Words(mix(hashes), np.diff(ends, prepend=0), ends)
+
+
+_hasher = WordHasher(~np.isin(np.arange(256), list(BLANKS.encode())), lower=False)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per word between blanks, without a dictionary that grows with the words seen."""
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    return _hasher.split(data, np.array([0, len(data)])).hashes

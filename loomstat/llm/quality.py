@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.llm.shingles import ngram_hashes, word_hashes
+from loomstat.llm.byte_words import word_hashes
+from loomstat.llm.shingles import ngram_hashes
 from loomstat.llm.text import WORD
 from loomstat.operators.joins import join_null_safe, sized_side
 from loomstat.session import materialize

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.llm.shingles import mix, ngram_hashes, word_hashes
+from loomstat.llm.byte_words import word_hashes
+from loomstat.llm.shingles import mix, ngram_hashes
 from loomstat.llm.text import text_or_empty
 from loomstat.session import materialize
 
@@ -29,7 +30,7 @@ SMALL_BUCKET = 16
 SPLITS = 6
 CROWD_SIMILARITY = 0.25  # from here on, splitting makes more large buckets than it takes apart
 BLOCK_SETS = 1024
-BLOCK_GRAMS = 2_000_000
+BLOCK_GRAMS = 500_000
 SKETCH_BITS = 64
 MAX_UNLIKE_BITS = 20  # texts at 0.8 differ in 6.4 of 64 bits on average
 
