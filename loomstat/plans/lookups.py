@@ -1,4 +1,8 @@
-"""Lookup jobs: what the lookup interface answers, over the documents table."""
+"""Lookup jobs: what the lookup interface answers, over the documents table.
+
+Each job reads the stored documents table in `table_dir`, such as the live one, or without it the current
+documents of the delivered rows.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,18 @@ from pyspark.sql import functions as F
 
 from loomstat.operators import documents as D
 from loomstat.operators import lookup as L
+from loomstat.sources import versioned as V
 from loomstat.sources.tables import GARMENT_SCORES, read_table
 
 DEFAULT_PRODUCT = "tshirt"
 DEFAULT_COUNTRY = "DV"
 
 
-def _docs(spark: SparkSession, tables: str, product_id: str) -> DataFrame:
+def _docs(spark: SparkSession, tables: str, product_id: str, table_dir: str | None) -> DataFrame:
     """Current documents of the keys that have a row of this product type, carrying only the
     fields lookups return (so the scan reads only those nested columns)."""
+    if table_dir:
+        return V.read_current(spark, table_dir).where(F.col("product_id") == product_id)
     raw = read_table(spark, tables, GARMENT_SCORES)
     inputs = F.struct(F.col("inputs.product").alias("product"),
                       F.col("inputs.mass").alias("mass"),
@@ -30,28 +37,28 @@ def _docs(spark: SparkSession, tables: str, product_id: str) -> DataFrame:
 
 
 def product_lookup(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,
-                   n: int = 5) -> DataFrame:
+                   n: int = 5, table_dir: str | None = None) -> DataFrame:
     """A few documents of one product type, smallest keys first."""
-    return L.by_product(_docs(spark, tables, product_id), product_id, n)
+    return L.by_product(_docs(spark, tables, product_id, table_dir), product_id, n)
 
 
 def product_country_lookup(spark: SparkSession, tables: str,
                            product_id: str = DEFAULT_PRODUCT, country: str = DEFAULT_COUNTRY,
-                           n: int = 5) -> DataFrame:
+                           n: int = 5, table_dir: str | None = None) -> DataFrame:
     """A few documents of one product type whose fabric was made in one country."""
-    return L.by_product_country(_docs(spark, tables, product_id), product_id, country, n)
+    return L.by_product_country(_docs(spark, tables, product_id, table_dir), product_id, country, n)
 
 
 def best_products(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,
-                  n: int = 5) -> DataFrame:
+                  n: int = 5, table_dir: str | None = None) -> DataFrame:
     """Garments of one type with the lowest mean indicator value, ranked."""
-    return L.rank_by_average(_docs(spark, tables, product_id), product_id, ascending=True, n=n)
+    return L.rank_by_average(_docs(spark, tables, product_id, table_dir), product_id, ascending=True, n=n)
 
 
 def worst_products(spark: SparkSession, tables: str, product_id: str = DEFAULT_PRODUCT,
-                   n: int = 5) -> DataFrame:
+                   n: int = 5, table_dir: str | None = None) -> DataFrame:
     """Garments of one type with the highest mean indicator value, ranked."""
-    return L.rank_by_average(_docs(spark, tables, product_id), product_id, ascending=False,
+    return L.rank_by_average(_docs(spark, tables, product_id, table_dir), product_id, ascending=False,
                              n=n)
 
 

@@ -16,6 +16,7 @@ from loomstat.operators import catalog as C
 from loomstat.operators import documents as D
 from loomstat.operators import maintenance as M
 from loomstat.operators import stats as S
+from loomstat.operators.joins import sized_side
 from loomstat.session import materialize, run_dir
 from loomstat.sources import versioned as V
 from loomstat.sources.exchange import write_json_chunks
@@ -45,6 +46,13 @@ def write_documents(docs: DataFrame, table_dir: str, loads: list[str] | None = N
                            ranges=("product_id", "md5_id"), loads=loads)
 
 
+def change_documents(rows: DataFrame | None, table_dir: str, removed: DataFrame | None = None,
+                     loads: list[str] | None = None) -> None:
+    """Replaces or adds documents and takes out the keys in `removed`, without rewriting the table."""
+    V.write_changes(rows, table_dir, removed, loads=loads, partition_by=("product_id",),
+                    ranges=("product_id", "md5_id"))
+
+
 def load_documents(raw: DataFrame, table_dir: str, load: str, reset: bool = False) -> int:
     """Load delivered rows into the documents table; returns the version that holds them.
 
@@ -57,17 +65,27 @@ def load_documents(raw: DataFrame, table_dir: str, load: str, reset: bool = Fals
     stored = None if reset else V.read_current(spark, table_dir)
     if stored is None:
         return write_documents(batch, table_dir, [load])
-    loads = V.applied_loads(spark, table_dir)
-    if load in loads:
-        return V.latest_version(spark, table_dir)
-    return write_documents(D.merge_documents(stored, batch), table_dir, [*loads, load])
+    if load not in V.applied_loads(spark, table_dir):
+        batch = materialize(batch, "batch")
+        change_documents(D.merge_documents(_rows_of(stored, batch), batch), table_dir, loads=[load])
+    return V.latest_version(spark, table_dir)
+
+
+def _rows_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored documents with a key of `batch`."""
+    keys = sized_side(batch.select(F.col("md5_id").alias("__key")).distinct())
+    return stored.join(keys, F.col("md5_id").eqNullSafe(F.col("__key")), "left_semi")
 
 
-def load_scored_results(spark: SparkSession, tables: str, table_dir: str | None = None
-                        ) -> DataFrame:
-    """Full load of the delivered rows; returns the stored table's summary columns."""
+def load_scored_results(spark: SparkSession, tables: str, table_dir: str | None = None,
+                        load: str | None = None, reset: bool = False) -> DataFrame:
+    """Loads the delivered rows; returns the stored table's summary columns.
+
+    `load` identifies them (by default their folder), so a kept table takes them once and keeps its other
+    loads.  A reset, or a missing table, is a full reload.
+    """
     table_dir = table_dir or os.path.join(run_dir(spark, "documents"), "documents")
-    load_documents(read_table(spark, tables, GARMENT_SCORES), table_dir, tables, reset=True)
+    load_documents(read_table(spark, tables, GARMENT_SCORES), table_dir, load or tables, reset)
     return summary(V.read_current(spark, table_dir))
 
 
@@ -87,17 +105,20 @@ def classify_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 def upsert_documents(spark: SparkSession, tables: str, table_dir: str | None = None,
                      reset: bool = False) -> DataFrame:
-    """Merges earlier months, then December's batch into the stored table as a new complete version.
+    """Merges December's batch into the stored table, writing only the rows that it changes.
 
-    A missing table starts from the earlier months, as does every run with `reset`.  The same batch
-    again changes nothing.
+    A missing table starts from the earlier months, as does every run with `reset`.  A kept table takes
+    from them only keys that it lacks, so what is stored stays.  The same batch again changes nothing.
     """
     table_dir = table_dir or os.path.join(run_dir(spark, "upsert"), "documents")
     target, incoming = (df.drop("delivered_rows") for df in _december_split(spark, tables))
     stored = None if reset else V.read_current(spark, table_dir)
-    if stored is not None:
-        target = M.upsert(stored, target.select(*stored.columns))
-    write_documents(M.upsert(target, incoming.select(*target.columns)), table_dir)
+    if stored is None:
+        write_documents(M.upsert(target, incoming.select(*target.columns)), table_dir)
+    else:
+        incoming = materialize(incoming.select(*stored.columns), "incoming")
+        missing = target.select(*stored.columns).join(stored.select("md5_id"), "md5_id", "left_anti")
+        change_documents(M.upsert(_rows_of(stored, incoming).union(missing), incoming), table_dir)
     return V.read_current(spark, table_dir).select(
         "md5_id", "source_file", "scored_at", F.col("impacts.ecs").alias("ecs"),
         F.col("daysOfWear").alias("days_of_wear"))
@@ -115,10 +136,10 @@ def delete_products(spark: SparkSession, tables: str, table_dir: str | None = No
 
 
 def apply_deletions(stored: DataFrame, table_dir: str, requests: DataFrame) -> DataFrame:
-    """Writes the table without the requested keys; returns the per-key report."""
-    remaining, report = M.delete_by_key(stored, requests.select("md5_id", "request_id"))
+    """Takes the requested keys out of the table; returns the per-key report."""
+    _, report = M.delete_by_key(stored, requests.select("md5_id", "request_id"))
     report = materialize(report, "deletions")
-    write_documents(remaining, table_dir)
+    change_documents(None, table_dir, report.where("outcome = 'deleted'").select("md5_id"))
     return report
 
 
@@ -235,10 +256,13 @@ def read_stats(spark: SparkSession, stats_root: str, name: str, limit: int | Non
     return table.orderBy(*STATS_ORDER[name]).limit(limit) if limit else table
 
 
-def refresh_statistics(spark: SparkSession, tables: str, stats_root: str | None = None
-                       ) -> DataFrame:
-    """Rebuilds the statistics tables from the documents of the delivered rows."""
+def refresh_statistics(spark: SparkSession, tables: str, stats_root: str | None = None,
+                       table_dir: str | None = None) -> DataFrame:
+    """Rebuilds the statistics tables from the documents table in `table_dir`, or without it from the
+    documents of the delivered rows."""
     stats_root = stats_root or run_dir(spark, "statistics")
+    if table_dir:
+        return write_statistics(V.read_current(spark, table_dir), stats_root)
     docs = materialize(D.documents(read_table(spark, tables, GARMENT_SCORES),
                                    ["impacts", "inputs", "daysOfWear"]), "documents")
     return write_statistics(docs, stats_root)

@@ -6,17 +6,26 @@ write committed (it holds `_SUCCESS`).  Readers therefore see the old or the new
 partial one.  One writer per table is assumed; a table format with MERGE can replace this.
 
 A version also names the loads it holds, so that a load can tell whether it was applied before.
+
+A small batch does not rewrite the table: `write_changes` stores only the rows it adds, replaces or
+removes, beside the version they change.  Readers combine both, and every few changes a new complete
+version takes them in.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loomstat.operators.joins import sized_side
+
 _PREFIX = "v="
+_REMOVED = "__removed"
+COMPLETE_AFTER = 8  # changes, after which a complete version is written
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,10 +77,12 @@ def _loads_path(table_dir: str, version: int) -> str:
 
 
 def applied_loads(spark: SparkSession, table_dir: str) -> list[str]:
-    """Identities of the loads that the newest committed version holds."""
+    """Identities of the loads that the newest committed version, with its changes, holds."""
     version = latest_version(spark, table_dir)
-    text = None if version is None else _read_text(spark, _loads_path(table_dir, version))
-    return json.loads(text) if text else []
+    if version is None:
+        return []
+    text = _read_text(spark, _loads_path(table_dir, version))
+    return (json.loads(text) if text else []) + applied_loads(spark, _changes_dir(table_dir, version))
 
 
 def in_folders(df: DataFrame, columns: tuple[str, ...]):
@@ -117,12 +128,57 @@ def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame
     return stored.select(*[F.col(f"`{name}`") for name in schema.names])
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest committed version, or None when the table does not exist."""
+def _changes_dir(table_dir: str, version: int) -> str:
+    return version_path(table_dir, version) + ".changes"
+
+
+def read_current(spark: SparkSession, table_dir: str, key: str = "md5_id") -> DataFrame | None:
+    """The newest committed version with its changes, or None when the table does not exist.
+
+    Only a table that was changed needs its `key`: a key's last change replaces its stored row.
+    """
     version = latest_version(spark, table_dir)
     if version is None:
         return None
-    return read_version(spark, table_dir, version)
+    stored = read_version(spark, table_dir, version)
+    folder = _changes_dir(table_dir, version)
+    pieces = [read_version(spark, folder, n).withColumn("__change", F.lit(n))
+              for n in committed_versions(spark, folder)]
+    if not pieces:
+        return stored
+    changes = reduce(DataFrame.unionByName, pieces)
+    if len(pieces) > 1:
+        columns = [F.col(f"`{c}`") for c in changes.columns]
+        changes = changes.groupBy(key).agg(F.max_by(F.struct(*columns), "__change").alias("last")
+                                           ).select("last.*")
+    changed = sized_side(changes.select(F.col(key).alias("__key")))
+    kept = stored.join(changed, F.col(key).eqNullSafe(F.col("__key")), "left_anti")
+    return kept.select(*stored.columns).unionByName(
+        changes.where(~F.col(_REMOVED)).select(*stored.columns))
+
+
+def write_changes(rows: DataFrame | None, table_dir: str, removed: DataFrame | None = None,
+                  key: str = "md5_id", loads: list[str] | None = None,
+                  partition_by: tuple[str, ...] = (), ranges: tuple[str, ...] = ()) -> None:
+    """Adds or replaces `rows` and takes out the keys in `removed`, writing nothing else.
+
+    Each key may occur once in all.  `loads` names the loads that these changes hold.  After
+    `COMPLETE_AFTER` changes the table is written anew, with `partition_by` and `ranges`.
+    """
+    spark = (removed if rows is None else rows).sparkSession
+    version = latest_version(spark, table_dir)
+    schema = read_version(spark, table_dir, version).schema
+    parts = [] if rows is None else [rows.select(*schema.names).withColumn(_REMOVED, F.lit(False))]
+    if removed is not None:
+        parts.append(removed.select(*[
+            F.col(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schema.fields], F.lit(True).alias(_REMOVED)))
+    folder = _changes_dir(table_dir, version)
+    held = applied_loads(spark, folder)
+    write_version(reduce(DataFrame.unionByName, parts), folder, loads=held + (loads or []))
+    if len(committed_versions(spark, folder)) >= COMPLETE_AFTER:
+        write_version(read_current(spark, table_dir, key), table_dir, partition_by=partition_by,
+                      ranges=ranges)
 
 
 def write_version(df: DataFrame, table_dir: str, version: int | None = None,
