@@ -24,7 +24,7 @@ def _indexed(spark: SparkSession, tables: str) -> DataFrame:
     return materialize(labelled_split(spark, tables, INDEXED_SEED, INDEXED_TEST_FRACTION, True))
 
 
-def _one_hot(spark: SparkSession, tables: str) -> DataFrame:
+def one_hot_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Labelled rows of the one-hot recipe, written once: every fit is another pass."""
     return materialize(labelled_split(spark, tables, ONE_HOT_SEED, ONE_HOT_TEST_FRACTION,
                                       False))
@@ -109,31 +109,31 @@ def compare_indexed_models(spark: SparkSession, tables: str, models_dir: str | N
 
 def mode_impute_strings(spark: SparkSession, tables: str) -> DataFrame:
     """Most frequent training value of each string feature (smallest on ties)."""
-    return ST.mode_table(_train(_one_hot(spark, tables)), list(STRING_FEATURES))
+    return ST.mode_table(_train(one_hot_rows(spark, tables)), list(STRING_FEATURES))
 
 
 def rare_one_hot_levels(spark: SparkSession, tables: str) -> DataFrame:
     """One-hot layout of each string feature: counts, rare flags and output slots."""
-    train = _train(_one_hot(spark, tables))
+    train = _train(one_hot_rows(spark, tables))
     filled = ST.ModeImputer(inputCols=list(STRING_FEATURES)).fit(train).transform(train)
     return ST.rare_level_table(filled, list(STRING_FEATURES))
 
 
 def median_impute_numbers(spark: SparkSession, tables: str) -> DataFrame:
     """Exact interpolated training median of each numeric feature."""
-    return ST.median_table(_train(_one_hot(spark, tables)), list(NUMERIC_FEATURES))
+    return ST.median_table(_train(one_hot_rows(spark, tables)), list(NUMERIC_FEATURES))
 
 
 def robust_scale_params(spark: SparkSession, tables: str) -> DataFrame:
     """Centre, IQR and scale of each numeric feature after median fill."""
-    train = _train(_one_hot(spark, tables))
+    train = _train(one_hot_rows(spark, tables))
     filled = ST.MedianImputer(inputCols=list(NUMERIC_FEATURES)).fit(train).transform(train)
     return ST.robust_scale_table(filled, list(NUMERIC_FEATURES))
 
 
 def one_hot_features(spark: SparkSession, tables: str) -> DataFrame:
     """Every labelled row as the imputed, one-hot and robust-scaled vector the forest uses."""
-    rows = _one_hot(spark, tables)
+    rows = one_hot_rows(spark, tables)
     prep = RC.fit_one_hot_preprocessing(_train(rows))
     return RC.one_hot_vectors(prep, rows)
 
@@ -143,7 +143,7 @@ def train_impact_model(spark: SparkSession, tables: str, model_dir: str | None =
     """Trains and saves the one-hot forest with its preprocessing; returns the forest's and
     the baseline's test metrics."""
     model_dir = model_dir or os.path.join(model_home(spark, tables), "impact_model")
-    return RC.train_forest(_one_hot(spark, tables), model_dir)
+    return RC.train_forest(one_hot_rows(spark, tables), model_dir)
 
 
 def prediction_features(requests: DataFrame) -> DataFrame:

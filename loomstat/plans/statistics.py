@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loomstat.operators import documents as D
 from loomstat.operators import stats as S
+from loomstat.operators.components import indicator_components as components_of
 from loomstat.session import materialize
 from loomstat.operators.joins import sized_side
 from loomstat.operators.quantiles import ceil_rank, rank_statistics
@@ -178,6 +179,11 @@ def score_drift(spark: SparkSession, tables: str) -> DataFrame:
                     (F.col("median_ecs") - F.col("previous_median")).alias("change")))
 
 
+def indicator_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The independent directions that explain 99% of how the documents' indicators vary."""
+    return components_of(materialize(_docs(spark, tables, "impacts"), "documents"))
+
+
 # Reference SQL (DuckDB dialect, landing tables registered as views under their names).  Each
 # states what the job of the same name returns; tests compare the two.
 
