@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.operators import documents as D
+from loomstat.operators.numbering import numbered
 from loomstat.operators import stats as S
 from loomstat.operators.components import indicator_components as components_of
+from loomstat.schemas import INDICATOR_CODES, clean_code
 from loomstat.session import materialize
 from loomstat.operators.joins import sized_side
 from loomstat.operators.quantiles import ceil_rank, rank_statistics
+from loomstat.sources import versioned as V
 from loomstat.sources.tables import FIBRE_MATERIALS, GARMENT_SCORES, read_table
 
 
@@ -82,8 +87,14 @@ def impact_outliers_strict(spark: SparkSession, tables: str) -> DataFrame:
     return _outliers(spark, tables, inclusive=False)
 
 
-def read_stats_page(spark: SparkSession, tables: str) -> DataFrame:
-    """The first 200 outliers by indicator, product type and key: the stored page served."""
+def read_stats_page(spark: SparkSession, tables: str, stats_root: str | None = None) -> DataFrame:
+    """The first 200 outliers by indicator, product type and key.
+
+    With `stats_root` the page comes from the statistics tables stored there; without it the outliers are
+    computed.
+    """
+    if stats_root:
+        return S.stats_page(V.read_current(spark, os.path.join(stats_root, "stats_outliers")), 200)
     return S.stats_page(_outliers(spark, tables, inclusive=True), 200)
 
 
@@ -163,8 +174,9 @@ def country_outlier_share(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Per product type and landing month (the month folder of the current row's result
-    file): documents and exact median overall score, with the previous month's median and the
-    change, to see whether re-scoring or new scenarios move a product type's footprint."""
+    file): documents and exact median overall score, with the median of the calendar month before
+    (null if nothing landed in it) and the change, to see whether re-scoring or new scenarios move a
+    product type's footprint."""
     docs = materialize(D.current_rows(_raw(spark, tables), {
         "product_id": D.product_id_of(),
         "month": F.regexp_extract(F.col("source_file"), r"^results/([0-9]{4}-[0-9]{2})/", 1),
@@ -174,7 +186,10 @@ def score_drift(spark: SparkSession, tables: str) -> DataFrame:
                               {"documents": lambda v: F.count(F.lit(1))})
     # one row per product type and month: the window orders months, never documents
     by_month = Window.partitionBy("product_id").orderBy("month")
-    return (medians.withColumn("previous_median", F.lag("median_ecs").over(by_month))
+    first_day = F.try_to_date(F.concat("month", F.lit("-01")), "yyyy-MM-dd")
+    month_before = F.date_format(F.add_months(first_day, -1), "yyyy-MM")
+    previous = F.when(F.lag("month").over(by_month) == month_before, F.lag("median_ecs").over(by_month))
+    return (medians.withColumn("previous_median", previous)
             .select("product_id", "month", "documents", "median_ecs", "previous_median",
                     (F.col("median_ecs") - F.col("previous_median")).alias("change")))
 
@@ -184,6 +199,30 @@ def indicator_components(spark: SparkSession, tables: str) -> DataFrame:
     return components_of(materialize(_docs(spark, tables, "impacts"), "documents"))
 
 
+def service_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month and indicator, how often the scoring service changed its answer to a request that it had
+    scored before, and by how much.
+
+    Deliveries of one scoring count once.  Only requests scored more than once are put in order, over the
+    whole table rather than per request, so one that was scored very often spreads over many tasks.
+    """
+    raw = _raw(spark, tables)
+    again = sized_side(raw.groupBy("md5_id").agg(F.min("scored_at").alias("a"), F.max("scored_at").alias("b"))
+                       .where("a < b").select("md5_id"))
+    codes = {clean_code(c): F.col("impacts").getField(c) for c in INDICATOR_CODES}
+    scorings = raw.join(again, "md5_id", "left_semi").groupBy("md5_id", "scored_at").agg(
+        F.struct(*[F.max(v).alias(c) for c, v in codes.items()]).alias("later"))
+    placed = numbered(scorings, "md5_id", "scored_at")
+    before = placed.select("md5_id", (F.col("position") + 1).alias("position"), F.col("later").alias("earlier"))
+    month = F.date_format(F.to_utc_timestamp("scored_at", F.current_timezone()), "yyyy-MM")
+    pairs = placed.join(before, ["md5_id", "position"]).select(month.alias("month"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("impact_type"), F.col("earlier")[c].alias("x"), F.col("later")[c].alias("y"))
+        for c in codes])).alias("v")).select("month", "v.*")
+    return pairs.groupBy("month", "impact_type").agg(
+        F.count(F.col("x") + F.col("y")).alias("compared"), F.count_if(F.col("x") != F.col("y")).alias("changed"),
+        F.avg(F.try_divide("y", "x") - 1).alias("mean_change"))
+
+
 # Reference SQL (DuckDB dialect, landing tables registered as views under their names).  Each
 # states what the job of the same name returns; tests compare the two.
 
@@ -379,7 +418,20 @@ med AS (
          max(CASE WHEN ecs IS NOT NULL AND rn = greatest(1, ceil(0.5 * n)) THEN ecs END)
            AS median_ecs
   FROM ranked GROUP BY product_id, month)
-SELECT product_id, month, documents, median_ecs,
-       lag(median_ecs) OVER (PARTITION BY product_id ORDER BY month) AS previous_median,
-       median_ecs - lag(median_ecs) OVER (PARTITION BY product_id ORDER BY month) AS change
-FROM med"""
+SELECT m.product_id, m.month, m.documents, m.median_ecs, p.median_ecs AS previous_median,
+       m.median_ecs - p.median_ecs AS change
+FROM med m LEFT JOIN med p ON p.product_id IS NOT DISTINCT FROM m.product_id
+  AND p.month = strftime(TRY_CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+SERVICE_REVISIONS_SQL = f"""
+WITH scorings AS (
+  SELECT md5_id, scored_at, {", ".join(f'max(impacts."{c}") AS {clean_code(c)}' for c in INDICATOR_CODES)}
+  FROM garment_scores GROUP BY md5_id, scored_at),
+long AS (SELECT * FROM scorings UNPIVOT INCLUDE NULLS (
+  y FOR impact_type IN ({", ".join(clean_code(c) for c in INDICATOR_CODES)}))),
+pairs AS (
+  SELECT strftime(scored_at, '%Y-%m') AS month, impact_type, y, lag(y) OVER w AS x, row_number() OVER w AS n
+  FROM long WINDOW w AS (PARTITION BY md5_id, impact_type ORDER BY scored_at))
+SELECT month, impact_type, count(x + y) AS compared, count(*) FILTER (x != y) AS changed,
+       avg(y / nullif(x, 0) - 1) AS mean_change
+FROM pairs WHERE n > 1 GROUP BY month, impact_type"""
