@@ -117,7 +117,7 @@ def test_forest_model_round_trip_and_laws(spark, sf_dir, tmp_path):
     preds = md.predict_impacts(spark, sf_dir, model_dir)
     rows = preds.collect()
     assert all((r["prediction_impact"] is None) == (not r["parsed"]) for r in rows)
-    labels = md._one_hot(spark, sf_dir).where(F.col("split") == "train").agg(
+    labels = md.one_hot_rows(spark, sf_dir).where(F.col("split") == "train").agg(
         F.min("ImpactScore"), F.max("ImpactScore")).collect()[0]
     assert all(labels[0] <= r["prediction_impact"] <= labels[1] for r in rows if r["parsed"])
     again = {r["request_id"]: r["prediction_impact"]
