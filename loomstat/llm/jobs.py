@@ -57,9 +57,7 @@ def edit_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Order-sensitive fingerprints of `documents` and of their edited texts."""
     docs = read_table(spark, tables, "documents")
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
-    compared = order_minhash.compare_with_edits(docs, parts)
-    return compared.withColumn("edited_sha256", F.sha2(F.col("edited_text").cast("binary"), 256)
-                               ).drop("edited_text")
+    return order_minhash.compare_with_edits(docs, parts)
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

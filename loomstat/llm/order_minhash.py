@@ -7,19 +7,23 @@ texts agree in a place only if they share the k-mers and their order.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.llm.shingles import mix, ngram_hashes, word_hashes
 from loomstat.llm.text import text_or_empty
+from loomstat.session import materialize
 
 KMER_WORDS = 3
 SIGNATURES = 64
 PICKED = 2
+OPENING_CHARS = 32
 _SEEDS = mix(np.arange(1, 2 * SIGNATURES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS, _OFFSETS = (_SEEDS[:SIGNATURES, None] | np.uint64(1)), _SEEDS[SIGNATURES:, None]
 _BLOCK = 1 << 13
@@ -67,69 +71,78 @@ def replace_tail(text: str, other: str) -> str:
     return text[:len(text) - n] + other[:n]
 
 
-def to_hex(signature: np.ndarray) -> str:
-    return signature.astype(">u4").tobytes().hex()
-
-
-def with_next_row(docs: DataFrame, parts: int, doc_id: str = "doc_id",
-                  text: str = "text") -> DataFrame:
-    """`part`, `doc_id`, `text` and `extra`, laid out so that each row's successor follows it.
-
-    Ranges of ids form parts, sorted within; each part ends with a copy (`extra`) of the next part's
-    first row, and the last part with the first row of all.  Rows that share an id follow their text.
-    """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
-    cuts = rows.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5],
-                                        10_000)).first()[0]
-    edges = sorted(set(cuts or []))
-    part = F.coalesce(F.size(F.filter(F.array(*[F.lit(c) for c in edges]).cast("array<bigint>"),
-                                      lambda c: c < F.col("doc_id"))), F.lit(0))
-    placed = rows.withColumn("part", F.when(F.col("doc_id").isNull(), 0).otherwise(part))
-    # One row per part; null ids come first, so a part that has one starts with it.
-    firsts = placed.groupBy("part").agg(F.min(F.struct("doc_id")).alias("first")).collect()
-    firsts = sorted(firsts, key=lambda r: r["part"])
-    before = [(r["part"], r["first"]["doc_id"], firsts[i - 1]["part"], i == 0)
-              for i, r in enumerate(firsts)]
-    heads = docs.sparkSession.createDataFrame(
-        before, "part int, first bigint, to_part int, turn boolean")
-    copies = (placed.alias("p").join(F.broadcast(heads).alias("h"), (F.col("p.part") == F.col(
-        "h.part")) & F.col("p.doc_id").eqNullSafe(F.col("h.first")))
-        .groupBy("h.to_part", "p.doc_id").agg(F.min("p.text").alias("text"))
-        .select(F.col("to_part").alias("part"), "doc_id", "text", F.lit(True).alias("extra")))
-    return (placed.select("part", "doc_id", "text", F.lit(False).alias("extra")).unionByName(copies)
-            .repartition(parts, "part")
-            .sortWithinPartitions("part", "extra", F.col("doc_id").asc_nulls_first(), "text"))
-
-
-_RESULT = ("doc_id bigint, n_chars bigint, edited_text string, fingerprint string, "
-           "edited_fingerprint string, near_edited double, near_next double")
-_ARROW_RESULT = pa.schema([
-    ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_text", pa.string()),
-    ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
+_COMPARED = pa.schema([
+    ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
+    ("fingerprint", pa.binary()), ("edited_fingerprint", pa.binary()),
     ("near_edited", pa.float64()), ("near_next", pa.float64())])
+_COLUMNS = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, "
+            "edited_fingerprint binary, near_edited double, near_next double")
+_EDGE = pa.schema([("run", pa.int32()), ("edge", pa.string()), ("text", pa.string())])
+
+
+def _compared(key: int | None, text: str, own: np.ndarray, following: str, after: np.ndarray) -> tuple:
+    edited = replace_tail(text, following)
+    changed = fingerprint(edited)
+    return (key, len(text), hashlib.sha256(edited.encode()).hexdigest(), own.astype(">u4").tobytes(),
+            changed.astype(">u4").tobytes(), likeness(own, changed), likeness(own, after))
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)],
+                                      schema=schema)
+
+
+def _compare_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares every row with the one after it.  The run's first and last text are passed on as its
+    edges, because the last one is followed by the first of another run."""
+    run, last = TaskContext.get().partitionId(), None
+    schema = pa.schema([*_COMPARED, *_EDGE])
+    for batch in batches:
+        out = []
+        for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            own = fingerprint(text)
+            if last:
+                out.append((*_compared(*last, text, own), None, None, None))
+            else:
+                out.append((key, *[None] * 6, run, "first", text))
+            last = key, text, own
+        if out:
+            yield _batch(out, schema)
+    if last:
+        yield _batch([(last[0], *[None] * 6, run, "last", last[1])], schema)
+
+
+def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            yield _batch([_compared(key, text, fingerprint(text), following, fingerprint(following))
+                          for key, text, following in zip(*(c.to_pylist() for c in batch.columns))],
+                         _COMPARED)
 
 
 def compare_with_edits(docs: DataFrame, parts: int, doc_id: str = "doc_id",
                        text: str = "text") -> DataFrame:
     """Fingerprints of every text and of the text with its last quarter taken from the next
-    document, and how alike they are.  A null text is empty; a lone document follows itself."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            out = []
-            for part, key, words, extra in zip(*(c.to_pylist() for c in batch.columns)):
-                own = fingerprint(words)
-                if last and last[0] == part:
-                    _, last_key, last_words, signature = last
-                    edited = replace_tail(last_words, words)
-                    changed = fingerprint(edited)
-                    out.append((last_key, len(last_words), edited, to_hex(signature),
-                                to_hex(changed), likeness(signature, changed),
-                                likeness(signature, own)))
-                last = None if extra else (part, key, words, own)
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), _ARROW_RESULT.types)],
-                    schema=_ARROW_RESULT)
-
-    return with_next_row(docs, parts, doc_id, text).mapInArrow(compare, _RESULT)
+    document, and how alike they are.  A null text is empty; a lone document follows itself.
+
+    Documents are compared in `parts` ranges of ids.  Those without an id come first; rows that share an id
+    follow their text, whose first characters also spread them over ranges.
+    """
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
+    by_id = F.col("doc_id").asc_nulls_first()
+    runs = rows.repartitionByRange(parts, by_id, F.left("text", F.lit(OPENING_CHARS)).asc()
+                                   ).sortWithinPartitions(by_id, "text")
+    compared = materialize(runs.mapInArrow(
+        _compare_run, f"{_COLUMNS}, run int, edge string, text string"), "compared-runs")
+
+    # One short row per run tells which run follows it; the texts at the edges are joined, not collected.
+    in_order = Window.orderBy("run")
+    last = compared.where("edge = 'last'").select("doc_id", "run", "text")
+    turns = last.select("run").select("run", F.coalesce(
+        F.lead("run").over(in_order), F.first("run").over(in_order)).alias("next"))
+    first = compared.where("edge = 'first'").select(F.col("run").alias("next"),
+                                                    F.col("text").alias("following"))
+    edges = last.join(turns, "run").join(first, "next").select("doc_id", "text", "following")
+    whole = compared.where("edge IS NULL").select(*_COMPARED.names).union(
+        edges.mapInArrow(_compare_edges, _COLUMNS))
+    return whole.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
