@@ -15,6 +15,8 @@ from loomstat.llm.text import text_or_empty
 
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
+_BLOCK = 128  # matches that are placed together
+_NEAR = CONTEXT_CHARS // 2  # matches beside one that can reach into its context; each has two characters or more
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,8 @@ def _start(chars: str) -> str:
     return rf"(?:(?<![{chars}])|\G)[{chars}]++"
 
 
+_SECRET = r"(?i)(?<![a-z])(?:token|secret|password|credentials?|bearer|(?:api|access|private)[ _-]?key)(?![a-z])"
+
 KINDS = (
     Kind("email", _start("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", hint="@"),
     Kind("ip", _start("0-9") + r"\.[0-9]++\.[0-9]++\.[0-9]++", _ip),
@@ -75,12 +79,82 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda v: F.char_length(_digits(v)).between(9, 15), hint="+"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
-         r"(?![A-Za-z0-9])", mod_97),
+         r"(?![A-Za-z0-9])", mod_97, 0.6, r"(?i)\b(?:iban|bank|account|konto|compte|cuenta)\b"),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          score=0.3, context=r"(?i)\b(?:ssn|social security|taxpayer|insurance number)\b"),
+    Kind("access_key", r"(?<![A-Za-z0-9_-])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"
+         r"|xox[abprs]-[0-9]++-[A-Za-z0-9-]{10,}+|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9_-])",
+         score=0.6, context=_SECRET),
+    # Any long mix of letters and digits may be a key; only words nearby tell.
+    Kind("secret", r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])"
+         r"[A-Za-z0-9_+/=-]{20,}+", score=0.3, context=_SECRET),
+    Kind("password", r"(?i)(?<![a-z])(?:password|passwd|passphrase|pwd)[\"']?\x20?[:=]\x20?[\"']?"
+         r"(?=[^\s\"'0-9]*+[0-9])[^\s\"']{6,}+"),
 )
 
 
+def _once(value: Column, use) -> Column:
+    """`use(value)`, with `value` computed once however often `use` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _with_context(pairs: Column) -> Column:
+    """Adds `near`: each match with up to `CONTEXT_CHARS` characters on both sides.
+
+    They come from the gaps and matches beside it, since cutting them from the text would walk through the
+    whole text for every match.
+    """
+    def ends(pair: Column) -> Column:
+        both = F.concat(pair["gap"], F.coalesce(pair["match"], F.lit("")))
+        return F.struct(pair["match"].alias("match"), pair["gap"].alias("gap"),
+                        F.right(both, F.lit(CONTEXT_CHARS)).alias("last"),
+                        F.left(both, F.lit(CONTEXT_CHARS)).alias("first"))
+
+    def joined(parts: Column, field: str) -> Column:
+        return F.array_join(F.transform(parts, lambda p: p[field]), "")
+
+    def near(parts: Column, pair: Column, i: Column) -> Column:
+        earlier = F.slice(parts, F.greatest(i - _NEAR, F.lit(0)) + 1, F.least(i, F.lit(_NEAR)))
+        before = F.concat(joined(earlier, "last"), F.right(pair["gap"], F.lit(CONTEXT_CHARS)))
+        after = joined(F.slice(parts, i + 2, F.lit(_NEAR + 1)), "first")
+        return F.concat(F.right(before, F.lit(CONTEXT_CHARS)), pair["match"],
+                        F.left(after, F.lit(CONTEXT_CHARS)))
+
+    return _once(F.transform(pairs, ends), lambda parts: F.transform(parts, lambda pair, i: F.struct(
+        pair["gap"].alias("gap"), pair["match"].alias("match"), near(parts, pair, i).alias("near"))))
+
+
+def _placed(pairs: Column) -> Column:
+    """(match, near, start, end) of every match.
+
+    Each place follows from the one before.  Matches are placed in blocks and the blocks then moved, since
+    adding them to one growing array would copy it for every match.
+    """
+    item = "struct<match:string,near:string,start:int,end:int>"
+
+    def moved(match: Column, near: Column, start: Column, end: Column) -> Column:
+        return F.struct(match.alias("match"), near.alias("near"), start.alias("start"), end.alias("end"))
+
+    def place(done: Column, pair: Column) -> Column:
+        before = F.when(F.size(done) == 0, 0).otherwise(F.element_at(done, -1)["end"])
+        start = before + F.char_length(pair["gap"])
+        return F.concat(done, F.array(moved(pair["match"], pair["near"], start, start + F.char_length(
+            F.coalesce(pair["match"], F.lit(""))))))
+
+    def move(state: Column, block: Column) -> Column:
+        at = state["at"]
+        here = F.transform(block, lambda m: moved(m["match"], m["near"], m["start"] + at, m["end"] + at))
+        return F.struct(F.concat(state["done"], F.array(here)).alias("done"),
+                        (at + F.element_at(block, -1)["end"]).alias("at"))
+
+    blocks = _once(pairs, lambda whole: F.transform(
+        F.sequence(F.lit(1), F.size(whole), F.lit(_BLOCK)),
+        lambda at: F.aggregate(F.slice(whole, at, F.lit(_BLOCK)), F.array().cast(f"array<{item}>"), place)))
+    start = F.struct(F.array().cast(f"array<array<{item}>>").alias("done"), F.lit(0).alias("at"))
+    return F.filter(F.aggregate(blocks, start, move, lambda state: F.flatten(state["done"])),
+                    lambda m: m["match"].isNotNull())
+
+
 def matches(text: Column, kind: Kind) -> Column:
     """All confirmed matches of a kind, left to right, as an array of (kind, start, end, score).
 
@@ -88,25 +162,16 @@ def matches(text: Column, kind: Kind) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), found.alias("match"))
-    none = F.array().cast("array<struct<match:string,start:int,end:int>>")
-
-    def place(done: Column, pair: Column) -> Column:
-        start = F.char_length(pair["gap"]) + F.when(F.size(done) == 0, 0).otherwise(
-            F.element_at(done, -1)["end"])
-        return F.concat(done, F.array(F.struct(
-            pair["match"].alias("match"), start.alias("start"),
-            (start + F.char_length(pair["match"])).alias("end"))))
-
-    placed = F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), none, place)
+    pairs = _with_context(pairs) if kind.context else F.transform(pairs, lambda p: F.struct(
+        p["gap"].alias("gap"), p["match"].alias("match"), F.lit(None).cast("string").alias("near")))
+    placed = _placed(pairs)
     if kind.confirm:
         placed = F.filter(placed, lambda m: kind.confirm(m["match"]))
 
     def scored(m: Column) -> Column:
         score = F.lit(kind.score)
         if kind.context:
-            first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-            near = F.substring(text, first + 1, m["end"] - first + CONTEXT_CHARS)
-            score = score + F.when(F.regexp_like(near, F.lit(kind.context)), 0.4).otherwise(0.0)
+            score = score + F.when(F.regexp_like(m["near"], F.lit(kind.context)), 0.4).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), m["start"].alias("start"),
                         m["end"].alias("end"), score.alias("score"))
 
