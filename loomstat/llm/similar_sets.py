@@ -1,6 +1,6 @@
 """Documents whose sets of word 5-grams have a Jaccard similarity of 0.8 or more.
 
-The join follows chosen paths: in each of several runs a text picks a few of its 5-grams by a hash
+The join follows chosen paths: in each of as many runs as `TARGET_RECALL` needs, a text picks a few of its 5-grams by a hash
 that all texts share, and texts that pick the same one meet in a bucket.  A small bucket compares
 every pair.  A large one is split by further picks if its texts are mostly unlike; a crowd of like
 texts would only be repeated by that, so crowds that share texts are joined and compare every pair
@@ -9,6 +9,7 @@ once, in blocks.  Every proposed pair is checked on the whole sets before it cou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,7 +25,7 @@ from loomstat.session import materialize
 
 NGRAM_WORDS = 5
 SIMILARITY = 0.8
-RUNS = 6
+TARGET_RECALL = 0.9999
 PICKS = 2.0
 SMALL_BUCKET = 16
 SPLITS = 6
@@ -34,6 +35,22 @@ BLOCK_GRAMS = 500_000
 SKETCH_BITS = 64
 MAX_UNLIKE_BITS = 20  # texts at 0.8 differ in 6.4 of 64 bits on average
 
+
+
+def runs_for(recall: float, picks: float = PICKS) -> int:
+    """Runs after which a pair at the threshold has met with a chance of `recall`, however often its buckets
+    are split.
+
+    Such a pair shares `picks` picks on average, and as many again under each of them at every split.  It is
+    missed by a run if all of these die out, which has the chance q = exp(-picks * (1 - q)).
+    """
+    missed = 0.0
+    for _ in range(200):
+        missed = math.exp(-picks * (1 - missed))
+    return math.ceil(math.log(1 - recall) / math.log(missed))
+
+
+RUNS = runs_for(TARGET_RECALL)
 _SEEDS = mix(np.arange(1, SKETCH_BITS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _SET = "doc bigint, text_id bigint, set_id bigint, n int, sketch bigint, grams binary, paths array<bigint>"
 _ARROW_SET = pa.schema([("doc", pa.int64()), ("text_id", pa.int64()), ("set_id", pa.int64()),
