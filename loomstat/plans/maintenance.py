@@ -67,11 +67,11 @@ def load_documents(raw: DataFrame, table_dir: str, load: str, reset: bool = Fals
         return write_documents(batch, table_dir, [load])
     if load not in V.applied_loads(spark, table_dir):
         batch = materialize(batch, "batch")
-        change_documents(D.merge_documents(_rows_of(stored, batch), batch), table_dir, loads=[load])
+        change_documents(D.merge_documents(rows_of(stored, batch), batch), table_dir, loads=[load])
     return V.latest_version(spark, table_dir)
 
 
-def _rows_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def rows_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored documents with a key of `batch`."""
     keys = sized_side(batch.select(F.col("md5_id").alias("__key")).distinct())
     return stored.join(keys, F.col("md5_id").eqNullSafe(F.col("__key")), "left_semi")
@@ -118,7 +118,7 @@ def upsert_documents(spark: SparkSession, tables: str, table_dir: str | None = N
     else:
         incoming = materialize(incoming.select(*stored.columns), "incoming")
         missing = target.select(*stored.columns).join(stored.select("md5_id"), "md5_id", "left_anti")
-        change_documents(M.upsert(_rows_of(stored, incoming).union(missing), incoming), table_dir)
+        change_documents(M.upsert(rows_of(stored, incoming).union(missing), incoming), table_dir)
     return V.read_current(spark, table_dir).select(
         "md5_id", "source_file", "scored_at", F.col("impacts.ecs").alias("ecs"),
         F.col("daysOfWear").alias("days_of_wear"))
@@ -210,17 +210,27 @@ def publish_indicator_docs(spark: SparkSession, tables: str, out_dir: str | None
 
 # --- statistics tables -----------------------------------------------------------------------
 
-def write_statistics(docs: DataFrame, stats_root: str) -> DataFrame:
+def write_statistics(docs: DataFrame, stats_root: str, types: DataFrame | None = None) -> DataFrame:
     """Writes the five statistics tables as new versions; returns (table_name, row_count).
 
-    Outliers are computed from the fence table just written, so the two always agree.
+    Outliers are computed from the fence table just written, so the two always agree.  With `types`
+    (a table of `product_id`), only these product types are computed anew and all others keep their
+    rows; the ranking is always one of all documents.  Missing tables are computed whole.
     """
     spark = docs.sparkSession
     docs = docs.select("md5_id", "product_id", "impacts", "inputs", "daysOfWear")
+    ranking = S.impact_ranking(docs)
     written = {}
+    if any(V.latest_version(spark, os.path.join(stats_root, name)) is None for name in STATS_TABLES):
+        types = None
+    if types is not None:
+        types = sized_side(types.select(F.col("product_id").alias("__type")).distinct())
+        docs = materialize(_of_types(docs, types), "documents")
 
-    def put(name: str, df: DataFrame) -> DataFrame:
+    def put(name: str, df: DataFrame, by_type: bool = True) -> DataFrame:
         table = os.path.join(stats_root, name)
+        if types is not None and by_type:
+            df = df.unionByName(_of_types(V.read_current(spark, table), types, "left_anti"))
         V.write_version(df, table)
         written[name] = V.read_current(spark, table)
         return written[name]
@@ -229,11 +239,15 @@ def write_statistics(docs: DataFrame, stats_root: str) -> DataFrame:
     put("stats_days_of_wear", S.days_of_wear_stats(docs))
     fences = put("stats_impacts", S.impact_stats(S.impacts_long(docs)))
     put("stats_outliers", S.impact_outliers(S.outlier_long(docs), fences, inclusive=True))
-    put("stats_ranking", S.impact_ranking(docs))
+    put("stats_ranking", ranking, by_type=False)
     counts = [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _of_types(rows: DataFrame, types: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.join(types, F.col("product_id").eqNullSafe(F.col("__type")), how)
+
+
 # Stable order of each stored statistics table when it is served a page at a time.
 STATS_ORDER = {
     "stats_countries": ("product_id", "country_name"),
