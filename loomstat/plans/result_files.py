@@ -107,7 +107,7 @@ def _load_new_files(received: DataFrame, table_dir: str) -> None:
     spark = received.sparkSession
     loads = V.applied_loads(spark, table_dir)
     known = spark.createDataFrame([(name,) for name in loads], "file string")
-    fresh = received.join(known, "file", "left_anti")
+    fresh = received.join(F.broadcast(known), "file", "left_anti")  # file names only
     names = [r["file"] for r in fresh.select("file").distinct().collect()]  # one per file
     if not names:
         return
