@@ -124,3 +124,21 @@ def test_forest_model_round_trip_and_laws(spark, sf_dir, tmp_path):
              for r in md.predict_impacts(spark, sf_dir, model_dir).collect()}
     assert again == {r["request_id"]: r["prediction_impact"] for r in rows}
     assert isinstance(PipelineModel.load(model_dir), PipelineModel)
+
+
+def test_forest_does_not_depend_on_how_its_rows_are_dealt(spark, small_dir, tmp_path):
+    rows = md.one_hot_rows(spark, small_dir)
+    errors = []
+    for parts in (2, 5):
+        metrics = RC.train_forest(rows.repartition(parts, "Mass"), str(tmp_path / str(parts)), trees=3, depth=4)
+        errors.append(metrics.where("model = 'random_forest'").first()["rmse"])
+    assert math.isclose(*errors, rel_tol=1e-9)
+
+
+def test_training_rows_lie_in_feature_order(spark, small_dir):
+    rows = md.one_hot_rows(spark, small_dir)
+    placed = RC.placed_alike(rows)
+    assert sorted(map(str, placed.collect())) == sorted(map(str, rows.collect()))
+    key = lambda r: tuple((v is not None, v or 0) for v in (r.MaterialId_1_share, r.MaterialId_2_share, r.Mass))
+    for part in placed.rdd.glom().collect():
+        assert [key(r) for r in part] == sorted(map(key, part))
