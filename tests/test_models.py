@@ -142,3 +142,29 @@ def test_training_rows_lie_in_feature_order(spark, small_dir):
     key = lambda r: tuple((v is not None, v or 0) for v in (r.MaterialId_1_share, r.MaterialId_2_share, r.Mass))
     for part in placed.rdd.glom().collect():
         assert [key(r) for r in part] == sorted(map(key, part))
+
+
+def test_like_rows_are_trained_as_few_weighted_rows(spark):
+    df = spark.range(1000).select((F.col("id") % 10 == 0).cast("double").alias("x"),
+                                  F.col("id").cast("double").alias("ImpactScore"))
+    merged = RC.merged_alike(df, ["x"], pieces=20).collect()
+    assert len(merged) == 20 and max(r.weight for r in merged) <= 1000 / 20
+    for x, rows, mean in ((0.0, 900, 500.0), (1.0, 100, 495.0)):
+        assert math.isclose(sum(r.weight for r in merged if r.x == x), rows)
+        assert all(math.isclose(r.ImpactScore, mean) for r in merged if r.x == x)
+    single = RC.merged_alike(df, ["x"], pieces=1000).collect()
+    assert len(single) == 1000 and {r.weight for r in single} == {1.0}
+
+
+def test_bins_part_few_values_one_by_one_and_many_evenly():
+    assert RC.bin_edges([3.0, 1.0, 1.0, None, math.nan, 2.0]) == [1.5, 2.5]
+    assert RC.bin_edges([float(v) for v in range(100)], bins=4) == [24.5, 49.5, 74.5]
+    assert RC.bin_edges([7.0] * 5) == [] == RC.bin_edges([])
+    skewed = [0.0] * 900 + [float(v) for v in range(1, 101)]
+    assert RC.bin_edges(skewed, bins=10) == [0.5]
+
+
+def test_a_number_that_never_changes_has_a_bin(spark):
+    df = spark.createDataFrame([("a", 7.0, 1.0), ("b", 7.0, 2.0)], "md5_id string, x double, y double")
+    got = RC.fit_bins(df, ["x", "y"]).transform(df).orderBy("md5_id").select("bin_x", "bin_y").collect()
+    assert [tuple(r) for r in got] == [(1.0, 0.0), (1.0, 1.0)]
