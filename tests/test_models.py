@@ -168,3 +168,17 @@ def test_a_number_that_never_changes_has_a_bin(spark):
     df = spark.createDataFrame([("a", 7.0, 1.0), ("b", 7.0, 2.0)], "md5_id string, x double, y double")
     got = RC.fit_bins(df, ["x", "y"]).transform(df).orderBy("md5_id").select("bin_x", "bin_y").collect()
     assert [tuple(r) for r in got] == [(1.0, 0.0), (1.0, 1.0)]
+
+
+def test_forest_of_merged_rows_is_repeatable_and_beats_the_baseline(spark, small_dir, tmp_path):
+    rows = md.one_hot_rows(spark, small_dir)
+    errors = []
+    for parts in (2, 5):
+        path = str(tmp_path / str(parts))
+        metrics = {r.model: r.rmse for r in RC.train_forest(
+            rows.repartition(parts, "Mass"), path, trees=3, depth=4, pieces=50).collect()}
+        assert metrics["random_forest"] < metrics["mean_baseline"]
+        errors.append(metrics["random_forest"])
+    assert math.isclose(*errors, rel_tol=1e-9)
+    scored = RC.predict(path, rows.where("split = 'test'")).select(F.col("ImpactScore").alias("label"), "prediction")
+    assert math.isclose(RC.regression_metrics(scored, "saved").first().rmse, errors[-1], rel_tol=1e-9)
